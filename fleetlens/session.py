@@ -1,8 +1,8 @@
-"""Session helpers: a configured SparkSession and a shared scratch location.
+"""Session helpers: a configured SparkSession, shared scratch folders and materialisation.
 
 Jobs that materialise tables (loads, rebuilt models, streams) write under the
 cluster's shared checkpoint folder, read from ``spark.checkpoint.dir``.  Only
-when the setting is absent (local runs, tests) does ``scratch_root`` pick a
+when the setting is absent (local runs, tests) does ``checkpoint_dir`` pick a
 folder of its own.
 """
 
@@ -12,7 +12,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest row count of a model table (routes, profile lookups, terminals) that
+# is shipped whole to every executor.  Model tables are bounded by the number
+# of lines, directions, segments and hours, not by the ping volume; the check
+# guards against a misconfigured run where they are not.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
@@ -33,11 +40,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set locally if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session, set locally only if unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
@@ -45,8 +52,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder for this run's materialised tables, under the checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    path = os.path.join(base, "fleetlens-tables", uuid.uuid4().hex)
-    return path
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name for a table materialised by this run, under the checkpoint folder."""
+    base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base, "fleetlens-tables", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to reliable storage and cut its lineage.
+
+    Used at reuse points (model tables read by several later stages) so that
+    a lost executor does not force the whole upstream plan to rerun.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is at most ``max_rows``, else ``df`` as it is.
+
+    Call it on materialised model tables, where the count is cheap.  Past the
+    bound the join stays a shuffle join and AQE picks the strategy.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
