@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, Params
-from fleetlens.operators import asof, quality, snap, speed, trips
+from fleetlens.operators import asof, density, quality, snap, speed, state, terminals, trips
 from fleetlens.operators import routes as R
 from fleetlens.session import broadcast_if_small, materialize
 from fleetlens.sources import feed, queries
@@ -134,3 +134,48 @@ class Fleet:
     def last(self) -> DataFrame:
         """Newest ping per distinct query probe (vehicle, line, query time)."""
         return asof.last_ping_per_probe(self.queries, self.pings, self.p)
+
+    # -- points with direction, stop clusters and terminals --------------------------------
+
+    @cached_property
+    def directed(self) -> DataFrame:
+        """Clean pings of non-empty vehicles with their trip's direction and UTM metres."""
+        d = self.trips.join(self.directions.select("line_id", "trip_id", "direction"), ["line_id", "trip_id"])
+        return R.with_xy(d.select("archive", "member", "pos", "line_id", "direction", "vehicle_id", "ts",
+                                  "lat", "lon"))
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        return trips.long_stops(self.clean, self.p)
+
+    @cached_property
+    def clustered(self) -> DataFrame:
+        """Long-stop pings clustered by density per line (cluster_id -1 for noise)."""
+        pts = R.with_xy(self.stops.select("archive", "member", "pos", "line_id", "lat", "lon"))
+        return materialize(density.density_clusters(
+            pts, ["line_id"], ["archive", "member", "pos"], self.p.stop_eps_m, self.p.stop_min_samples))
+
+    @cached_property
+    def cluster_summary(self) -> DataFrame:
+        return terminals.cluster_summary(self.clustered, self.p)
+
+    @cached_property
+    def cluster_pair(self) -> DataFrame:
+        return terminals.farthest_cluster_pair(self.cluster_summary)
+
+    @cached_property
+    def ordered_terminals(self) -> DataFrame:
+        return terminals.order_terminals(self.cluster_pair, self.cluster_summary, self.routes, self.packed)
+
+    @cached_property
+    def terminals(self) -> DataFrame:
+        return materialize(terminals.terminals_with_fallback(
+            self.routes, self.ordered_terminals, self.stops, self.cluster_pair, self.p))
+
+    @cached_property
+    def state_inputs(self) -> DataFrame:
+        """Clean pings of allowed lines and non-empty vehicles, with the geometry the state fold needs."""
+        pts = self.clean.where(F.col("vehicle_id") != "").join(
+            F.broadcast(self.allowlist.select("line_id").distinct()), "line_id", "left_semi").select(
+            "archive", "member", "pos", "vehicle_id", "line_id", "lat", "lon", "ts")
+        return state.state_inputs(pts, self.packed, self.endpoints)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT
 from fleetlens.functions import clock, geo
-from fleetlens.operators import asof, evaluate, predict, quality, snap, speed, trips
+from fleetlens.operators import asof, density, evaluate, predict, quality, snap, speed, state, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources import feed
@@ -365,3 +365,69 @@ def fallback_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per query file: predictions, fallbacks and counts by method."""
     f = Fleet(spark, folder)
     return evaluate.fallback_report(evaluate.all_predictions(_arrival(f), _position(f)))
+
+
+# -- grid, density and terminals ------------------------------------------------------------
+
+def grid_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """150 m grid cells of each line and direction's clean pings holding at least two pings."""
+    f = Fleet(spark, folder)
+    pts = f.directed.withColumns({"x": F.round("x", 3), "y": F.round("y", 3)})
+    return R.grid_cells(pts, f.p.grid_cell_m, f.p.min_cell_points)
+
+
+def principal_axis(spark: SparkSession, folder: str) -> DataFrame:
+    """Principal axis angle of each route's grid cells and each cell's projection on it."""
+    return R.principal_axis(grid_cells(spark, folder))
+
+
+def order_waypoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy nearest-unvisited walk through each route's grid cells from its extreme cell."""
+    cells = grid_cells(spark, folder)
+    return R.order_waypoints(cells, R.principal_axis(cells))
+
+
+def density_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Core, border or noise label of every clean ping per line and direction (30 m, 5 samples)."""
+    f = Fleet(spark, folder)
+    lab = density.density_labels(f.directed, ["line_id", "direction"], f.p.route_eps_m, f.p.route_min_samples)
+    return lab.select("archive", "member", "pos", "line_id", "direction", "label")
+
+
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Density clusters of each line's long-stop pings (150 m, 5 samples); noise is -1."""
+    return Fleet(spark, folder).clustered.select("archive", "member", "pos", "line_id", "cluster_id", "is_core")
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre, size and radius of every stop cluster of a line."""
+    return Fleet(spark, folder).cluster_summary
+
+
+def farthest_cluster_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """The two stop clusters of each line whose centres lie farthest apart."""
+    return Fleet(spark, folder).cluster_pair
+
+
+def order_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """The two farthest stop clusters of a line numbered 0 and 1 along each route direction."""
+    return Fleet(spark, folder).ordered_terminals
+
+
+def terminals_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Two terminals per route: stop clusters where supported, else the route's ends."""
+    return Fleet(spark, folder).terminals
+
+
+# -- vehicle state --------------------------------------------------------------------------
+
+def initial_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Starting state of every vehicle on its line from its first clean ping."""
+    f = Fleet(spark, folder)
+    return state.initial_vehicle_state(f.state_inputs, f.p)
+
+
+def vehicle_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """State of every vehicle after each of its clean pings."""
+    f = Fleet(spark, folder)
+    return state.vehicle_state_history(f.state_inputs, f.p)

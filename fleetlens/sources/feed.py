@@ -122,19 +122,33 @@ def feed_records(raw: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def normalize(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Type raw feed records into ping rows (one row per record, nothing dropped)."""
-    extra = [F.col(c) for c in (keep or [])]
-    return records.select(
+    """Type raw feed records into ping rows (one row per record, nothing dropped).
+
+    The text of every field is stripped in a first projection and parsed in
+    a second one, so each field is trimmed once per row.
+    """
+    extra = list(keep or [])
+    stripped = records.select(
+        "archive", "member", "pos",
+        *[text.strip_text(f).alias("_t_" + f) for f in FEED_FIELDS],
+        *extra,
+    )
+    wholes = stripped.select(
+        "archive", "member", "pos", "_t_ordem", "_t_linha", "_t_latitude", "_t_longitude",
+        *[text.parse_whole_stripped("_t_" + f).alias("_w_" + f) for f in ("datahoraservidor", "datahora", "velocidade")],
+        *extra,
+    )
+    return wholes.select(
         "archive",
         "member",
         "pos",
-        text.clean_id("ordem").alias("vehicle_id"),
-        text.clean_id("linha").alias("line_id"),
-        text.parse_decimal("latitude").alias("lat"),
-        text.parse_decimal("longitude").alias("lon"),
-        text.parse_epoch_ms("datahoraservidor", positive_only=True).alias("ts"),
-        text.parse_epoch_ms("datahora").alias("device_ts"),
-        text.parse_int_or_zero("velocidade").alias("speed_kmh"),
+        F.coalesce(F.col("_t_ordem"), F.lit("")).alias("vehicle_id"),
+        F.coalesce(F.col("_t_linha"), F.lit("")).alias("line_id"),
+        text.parse_decimal_stripped("_t_latitude").alias("lat"),
+        text.parse_decimal_stripped("_t_longitude").alias("lon"),
+        text.epoch_ms_to_ts(F.col("_w_datahoraservidor"), positive_only=True).alias("ts"),
+        text.epoch_ms_to_ts(F.col("_w_datahora"), positive_only=False).alias("device_ts"),
+        text.int_or_zero(F.col("_w_velocidade")).alias("speed_kmh"),
         *extra,
     )
 
