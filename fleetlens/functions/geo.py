@@ -5,7 +5,8 @@
   stays far below a millimetre within a few hundred kilometres of the
   central meridian).
 * Ellipsoidal WGS84 distance by Vincenty's inverse formula, iterated a fixed
-  number of times inside ``aggregate`` so that the expression tree stays small.
+  number of times as successive projections so that every step stays a
+  small expression inside whole-stage codegen.
 * Planar distance in projected metres.
 
 All of it runs in the JVM; nothing here is a Python UDF.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # EPSG:31983: GRS80 ellipsoid, central meridian -45°, scale 0.9996,
@@ -103,59 +104,108 @@ def planar_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.hypot(x1 - x2, y1 - y2)
 
 
-def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int = 12) -> Column:
-    """WGS84 ellipsoidal distance in metres (Vincenty's inverse formula).
+def with_geodesic(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str,
+                  iterations: int = 5) -> DataFrame:
+    """Add ``out``: WGS84 ellipsoidal distance in metres (Vincenty's inverse formula).
 
-    Converges to well under a millimetre for points that are not nearly
-    antipodal.  Null when any coordinate is null; 0 for identical points.
+    The iteration on the auxiliary longitude runs as a fixed number of
+    projections, one column per step, so every step is a small expression
+    inside whole-stage codegen.  Within a few hundred kilometres each step
+    gains about two orders of magnitude (the flattening), so five steps are
+    exact to well below a millimetre at city scale.  Null when any
+    coordinate is null; 0 for identical points.
     """
     f = WGS84_F
-    u1 = F.atan(_lit(1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan(_lit(1 - f) * F.tan(F.radians(lat2)))
-    big_l = F.radians(lon2 - lon1)
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column):
-        sin_sigma = F.sqrt(
-            (cu2 * F.sin(lam)) ** 2 + (cu1 * su2 - su1 * cu2 * F.cos(lam)) ** 2
+    t = "_g" + out + "_"
+
+    def c(name: str) -> Column:
+        return F.col(t + name)
+
+    d = df.withColumns({
+        t + "u1": F.atan(_lit(1 - f) * F.tan(F.radians(F.col(lat1)))),
+        t + "u2": F.atan(_lit(1 - f) * F.tan(F.radians(F.col(lat2)))),
+        t + "L": F.radians(F.col(lon2) - F.col(lon1)),
+    })
+    d = d.withColumns({
+        t + "su1": F.sin(c("u1")), t + "cu1": F.cos(c("u1")),
+        t + "su2": F.sin(c("u2")), t + "cu2": F.cos(c("u2")),
+        t + "lam": c("L"),
+    })
+
+    def terms(frame: DataFrame) -> DataFrame:
+        sl, cl = F.sin(c("lam")), F.cos(c("lam"))
+        frame = frame.withColumns({
+            t + "ss": F.sqrt((c("cu2") * sl) ** 2 + (c("cu1") * c("su2") - c("su1") * c("cu2") * cl) ** 2),
+            t + "cs": c("su1") * c("su2") + c("cu1") * c("cu2") * cl,
+            t + "sl": sl,
+        })
+        frame = frame.withColumns({
+            t + "sig": F.atan2(c("ss"), c("cs")),
+            t + "sa": F.when(c("ss") == 0, _lit(0.0)).otherwise(c("cu1") * c("cu2") * c("sl") / c("ss")),
+        })
+        frame = frame.withColumn(t + "c2a", _lit(1.0) - c("sa") * c("sa"))
+        return frame.withColumn(
+            t + "c2m",
+            F.when(c("c2a") == 0, _lit(0.0)).otherwise(c("cs") - _lit(2.0) * c("su1") * c("su2") / c("c2a")))
+
+    for _ in range(iterations):
+        d = terms(d)
+        cc = _lit(f / 16) * c("c2a") * (_lit(4.0) + _lit(f) * (_lit(4.0) - _lit(3.0) * c("c2a")))
+        nxt = c("L") + (_lit(1.0) - cc) * _lit(f) * c("sa") * (
+            c("sig") + cc * c("ss") * (c("c2m") + cc * c("cs") * (_lit(-1.0) + _lit(2.0) * c("c2m") * c("c2m"))))
+        d = d.withColumn(t + "lam", F.when(c("ss") == 0, c("lam")).otherwise(nxt))
+    d = terms(d)
+    a2, b2 = WGS84_A**2, WGS84_B**2
+    d = d.withColumn(t + "usq", c("c2a") * _lit((a2 - b2) / b2))
+    usq = c("usq")
+    big_a = _lit(1.0) + usq / _lit(16384.0) * (
+        _lit(4096.0) + usq * (_lit(-768.0) + usq * (_lit(320.0) - _lit(175.0) * usq)))
+    big_b = usq / _lit(1024.0) * (_lit(256.0) + usq * (_lit(-128.0) + usq * (_lit(74.0) - _lit(47.0) * usq)))
+    d = d.withColumns({t + "A": big_a, t + "B": big_b})
+    bb, cs, ss, c2m = c("B"), c("cs"), c("ss"), c("c2m")
+    d_sigma = bb * ss * (
+        c2m + bb / _lit(4.0) * (
+            cs * (_lit(-1.0) + _lit(2.0) * c2m * c2m)
+            - bb / _lit(6.0) * c2m * (_lit(-3.0) + _lit(4.0) * ss * ss) * (_lit(-3.0) + _lit(4.0) * c2m * c2m)
         )
-        cos_sigma = su1 * su2 + cu1 * cu2 * F.cos(lam)
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.when(sin_sigma == 0, _lit(0.0)).otherwise(
-            cu1 * cu2 * F.sin(lam) / F.when(sin_sigma == 0, _lit(1.0)).otherwise(sin_sigma)
-        )
-        cos2_alpha = _lit(1.0) - sin_alpha * sin_alpha
-        cos_2sm = F.when(cos2_alpha == 0, _lit(0.0)).otherwise(
-            cos_sigma - _lit(2.0) * su1 * su2 / F.when(cos2_alpha == 0, _lit(1.0)).otherwise(cos2_alpha)
-        )
-        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
+    )
+    dist = F.when(ss == 0, _lit(0.0)).otherwise(_lit(WGS84_B) * c("A") * (c("sig") - d_sigma))
+    known = F.col(lat1).isNotNull() & F.col(lon1).isNotNull() & F.col(lat2).isNotNull() & F.col(lon2).isNotNull()
+    d = d.withColumn(out, F.when(known, dist))
+    return d.drop(*[x for x in d.columns if x.startswith(t)])
 
-    def step(acc: Column, _i: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(acc)
-        c = _lit(f / 16) * cos2_alpha * (_lit(4.0) + _lit(f) * (_lit(4.0) - _lit(3.0) * cos2_alpha))
-        nxt = big_l + (_lit(1.0) - c) * _lit(f) * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (_lit(-1.0) + _lit(2.0) * cos_2sm * cos_2sm))
-        )
-        return F.when(sin_sigma == 0, acc).otherwise(nxt)
-
-    def finish(lam: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, _sin_alpha, cos2_alpha, cos_2sm = terms(lam)
-        a2, b2 = WGS84_A**2, WGS84_B**2
-        u_sq = cos2_alpha * _lit((a2 - b2) / b2)
-        big_a = _lit(1.0) + u_sq / _lit(16384.0) * (
-            _lit(4096.0) + u_sq * (_lit(-768.0) + u_sq * (_lit(320.0) - _lit(175.0) * u_sq))
-        )
-        big_b = u_sq / _lit(1024.0) * (_lit(256.0) + u_sq * (_lit(-128.0) + u_sq * (_lit(74.0) - _lit(47.0) * u_sq)))
-        d_sigma = big_b * sin_sigma * (
-            cos_2sm
-            + big_b / _lit(4.0) * (
-                cos_sigma * (_lit(-1.0) + _lit(2.0) * cos_2sm * cos_2sm)
-                - big_b / _lit(6.0) * cos_2sm * (_lit(-3.0) + _lit(4.0) * sin_sigma * sin_sigma)
-                * (_lit(-3.0) + _lit(4.0) * cos_2sm * cos_2sm)
-            )
-        )
-        return F.when(sin_sigma == 0, _lit(0.0)).otherwise(_lit(WGS84_B) * big_a * (sigma - d_sigma))
 
-    dist = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), big_l, step, finish)
-    known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-    return F.when(known, dist)
+def geodesic_np(lat1, lon1, lat2, lon2, iterations: int = 5):
+    """NumPy twin of ``with_geodesic`` for arrays (used inside vectorised tasks)."""
+    import numpy as np
+
+    f = WGS84_F
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    big_l = np.radians(np.asarray(lon2) - np.asarray(lon1))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+
+    def terms(lam):
+        sl, cl = np.sin(lam), np.cos(lam)
+        ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+        cs = su1 * su2 + cu1 * cu2 * cl
+        sig = np.arctan2(ss, cs)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
+            c2a = 1.0 - sa * sa
+            c2m = np.where(c2a == 0, 0.0, cs - 2.0 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
+        return ss, cs, sig, sa, c2a, c2m
+
+    for _ in range(iterations):
+        ss, cs, sig, sa, c2a, c2m = terms(lam)
+        cc = f / 16 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
+        nxt = big_l + (1.0 - cc) * f * sa * (sig + cc * ss * (c2m + cc * cs * (-1.0 + 2.0 * c2m * c2m)))
+        lam = np.where(ss == 0, lam, nxt)
+    ss, cs, sig, sa, c2a, c2m = terms(lam)
+    usq = c2a * (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
+    big_a = 1.0 + usq / 16384.0 * (4096.0 + usq * (-768.0 + usq * (320.0 - 175.0 * usq)))
+    big_b = usq / 1024.0 * (256.0 + usq * (-128.0 + usq * (74.0 - 47.0 * usq)))
+    d_sigma = big_b * ss * (c2m + big_b / 4.0 * (cs * (-1.0 + 2.0 * c2m * c2m)
+                                                  - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)))
+    return np.where(ss == 0, 0.0, WGS84_B * big_a * (sig - d_sigma))

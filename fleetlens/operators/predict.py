@@ -1,7 +1,7 @@
 """Arrival-time (T1) and position (T2) answers for whole query tables.
 
 Each predictor is one plan: the queries are joined to their last ping (an
-as-of join), snapped to the packed routes (broadcast), joined to the hourly
+as-of join), snapped to the routes (shipped once to the executors), joined to the hourly
 speed lookup (broadcast) and answered by a single ``when`` chain whose branch
 name is kept in ``method``.  Every query row gets exactly one answer; all
 joins are left joins from the queries.
@@ -43,19 +43,19 @@ def _hourly_join(df: DataFrame, hourly: DataFrame, direction: Column, dist: Colu
     return j.withColumn(out, F.coalesce(F.col(out), F.lit(p.default_speed_kmh)))
 
 
-def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, packed: DataFrame,
+def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, routes: DataFrame,
                     hourly: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """T1 answer per query row: ``pred_ms`` (truncated epoch ms) and the ``method`` taken.
 
-    ``last`` is the per-probe last ping (``last_ping_per_probe``); ``packed``
-    the packed routes; ``hourly`` the hourly speed lookup.
+    ``last`` is the per-probe last ping (``last_ping_per_probe``); ``routes``
+    the route table; ``hourly`` the hourly speed lookup.
     """
     q = _allowed(queries, allowlist)
     q = q.join(last, ["vehicle_id", "line_id", "query_ts"], "left")
-    q = snap.with_snaps(q, packed, "lat", "lon", prefix="t")
+    q = snap.with_snaps(q, routes, "lat", "lon", prefix="t")
     tdir, tsnap = snap.best_of(F.col("ts1"), F.col("ts2"))
     q = q.withColumns({"_tdir": tdir, "_tsnap": tsnap})
-    q = snap.with_snaps(q, packed, "last_lat", "last_lon", prefix="l")
+    q = snap.with_snaps(q, routes, "last_lat", "last_lon", prefix="l")
     lsnap = F.when(F.col("_tdir") == 1, F.col("ls1")).when(F.col("_tdir") == 2, F.col("ls2"))
     q = q.withColumns({"_d_t": F.col("_tsnap.dist_m"), "_d_l": lsnap["dist_m"]})
     mid = (F.col("_d_t") + F.col("_d_l")) / 2
@@ -83,8 +83,8 @@ def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, p
     return q.select("batch_id", "id", F.floor(pred_us / 1000).cast("bigint").alias("pred_ms"), method.alias("method"))
 
 
-def predict_position(queries: DataFrame, last: DataFrame, allowlist: DataFrame, packed: DataFrame,
-                     hourly: DataFrame, routes: DataFrame, p: Params = DEFAULT,
+def predict_position(queries: DataFrame, last: DataFrame, allowlist: DataFrame, routes: DataFrame,
+                     hourly: DataFrame, p: Params = DEFAULT,
                      segments: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
     """T2 answer per query row: ``pred_lat``, ``pred_lon`` by dead reckoning, and the ``method``."""
     from fleetlens.session import broadcast_if_small
@@ -92,7 +92,7 @@ def predict_position(queries: DataFrame, last: DataFrame, allowlist: DataFrame,
     ends = ends if ends is not None else broadcast_if_small(R.route_ends(routes))
     q = _allowed(queries, allowlist)
     q = q.join(last, ["vehicle_id", "line_id", "query_ts"], "left")
-    q = snap.with_snaps(q, packed, "last_lat", "last_lon", prefix="l")
+    q = snap.with_snaps(q, routes, "last_lat", "last_lon", prefix="l")
     ldir, lsnap = snap.best_of(F.col("ls1"), F.col("ls2"))
     q = q.withColumns({"_ldir": ldir, "_d": lsnap["dist_m"], "_off": lsnap["off"]})
     q = _hourly_join(q, hourly, F.col("_ldir"), F.col("_d"), F.col("last_ts"), p, "_v")

@@ -53,11 +53,12 @@ def stand_in_waypoints(trips: DataFrame, directions: DataFrame, allowlist: DataF
 def cumulative_distance(waypoints: DataFrame) -> DataFrame:
     """Add ``dist_m``: running WGS84 geodesic length along each route from seq 0."""
     w = Window.partitionBy(*_ROUTE_KEY).orderBy("seq")
-    step = geo.geodesic_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-    df = waypoints.withColumn("_step", F.coalesce(step, F.lit(0.0)))
+    df = waypoints.withColumns({"_plat": F.lag("lat").over(w), "_plon": F.lag("lon").over(w)})
+    df = geo.with_geodesic(df, "_plat", "_plon", "lat", "lon", "_step")
+    df = df.withColumn("_step", F.coalesce(F.col("_step"), F.lit(0.0)))
     return df.withColumn(
         "dist_m", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).drop("_step")
+    ).drop("_step", "_plat", "_plon")
 
 
 def smooth_route(routes: DataFrame, window: int = DEFAULT.smoothing_window) -> DataFrame:
@@ -164,24 +165,28 @@ def point_at(probes: DataFrame, routes: DataFrame, d: str = "d", out: tuple[str,
     segs = segments if segments is not None else broadcast_if_small(_segments(routes))
     ends = ends if ends is not None else broadcast_if_small(route_ends(routes))
     lat_o, lon_o = out
-    pr = probes.join(ends.select(*_ROUTE_KEY, "length_m", "last_lat", "last_lon"), _ROUTE_KEY, "left")
-    dc = F.least(F.greatest(F.col(d), F.lit(0.0)), F.col("length_m"))
+    e = ends.select(*_ROUTE_KEY, F.col("length_m").alias("_len"), F.col("last_lat").alias("_end_lat"),
+                    F.col("last_lon").alias("_end_lon"))
+    pr = probes.join(e, _ROUTE_KEY, "left")
+    dc = F.least(F.greatest(F.col(d), F.lit(0.0)), F.col("_len"))
     pr = pr.withColumn("_dc", dc).withColumn("_bucket", F.floor(F.col("_dc") / INTERP_BUCKET_M).cast("bigint"))
     s = segs.select(
         *[F.col(c).alias("_s_" + c) for c in _ROUTE_KEY],
-        F.col("bucket").alias("_s_bucket"), "d0", "d1", "lat0", "lon0", "lat1", "lon1",
+        F.col("bucket").alias("_s_bucket"), F.col("d0").alias("_s_d0"), F.col("d1").alias("_s_d1"),
+        F.col("lat0").alias("_s_lat0"), F.col("lon0").alias("_s_lon0"),
+        F.col("lat1").alias("_s_lat1"), F.col("lon1").alias("_s_lon1"),
     )
     cond = (
         (pr["line_id"] == s["_s_line_id"]) & (pr["direction"] == s["_s_direction"])
-        & (pr["_bucket"] == s["_s_bucket"]) & (pr["_dc"] >= s["d0"]) & (pr["_dc"] < s["d1"])
-        & (pr["_dc"] != pr["length_m"])
+        & (pr["_bucket"] == s["_s_bucket"]) & (pr["_dc"] >= s["_s_d0"]) & (pr["_dc"] < s["_s_d1"])
+        & (pr["_dc"] != pr["_len"])
     )
     j = pr.join(s, cond, "left")
-    frac = (F.col("_dc") - F.col("d0")) / (F.col("d1") - F.col("d0"))
-    at_end = F.col("_dc") == F.col("length_m")
-    lat = F.when(at_end, F.col("last_lat")).otherwise(F.col("lat0") + frac * (F.col("lat1") - F.col("lat0")))
-    lon = F.when(at_end, F.col("last_lon")).otherwise(F.col("lon0") + frac * (F.col("lon1") - F.col("lon0")))
-    drop = [c for c in s.columns] + ["_dc", "_bucket", "length_m", "last_lat", "last_lon"]
+    frac = (F.col("_dc") - F.col("_s_d0")) / (F.col("_s_d1") - F.col("_s_d0"))
+    at_end = F.col("_dc") == F.col("_len")
+    lat = F.when(at_end, F.col("_end_lat")).otherwise(F.col("_s_lat0") + frac * (F.col("_s_lat1") - F.col("_s_lat0")))
+    lon = F.when(at_end, F.col("_end_lon")).otherwise(F.col("_s_lon0") + frac * (F.col("_s_lon1") - F.col("_s_lon0")))
+    drop = list(s.columns) + ["_dc", "_bucket", "_len", "_end_lat", "_end_lon"]
     return j.withColumn(lat_o, lat).withColumn(lon_o, lon).drop(*drop)
 
 

@@ -1,11 +1,11 @@
 """Snapping points to routes: nearest waypoint, best direction, geofence and terminal proximity.
 
-Routes are packed into one row per line holding the waypoint arrays of both
-directions.  That table has one row per line, so it is broadcast (behind a
-size check) and every point finds its nearest waypoint with a JVM-side
-``array_min`` over the line's waypoints: a map-side operation with no shuffle
-and no row explosion.  Ties go to the lowest ``seq`` because the compared
-struct is ``(offset, seq, ...)``.
+A route table is bounded by lines x waypoints, not by the pings, so it is
+shipped once to every executor (behind a size check) and each partition of
+points finds its nearest waypoints in place, vectorised: a map-side step
+with no shuffle and no row explosion.  Past the size bound the routes are
+packed into one row per line and joined, and the nearest waypoint is an
+``array_min`` over the line's waypoints.  Ties go to the lowest ``seq``.
 """
 
 from __future__ import annotations
@@ -44,13 +44,131 @@ def nearest(wps: Column, x: Column, y: Column) -> Column:
     )))
 
 
-def with_snaps(points: DataFrame, packed: DataFrame, lat: str = "lat", lon: str = "lon",
+SNAP_FIELDS = ["off", "seq", "dist_m", "wlat", "wlon", "goff"]
+_SNAP_TYPES = {"off": "double", "seq": "int", "dist_m": "double", "wlat": "double", "wlon": "double",
+               "goff": "double"}
+
+
+def _route_arrays(routes: DataFrame) -> dict:
+    """Waypoints of every route as NumPy arrays, ordered by seq: {(line, direction): (x, y, seq, d, lat, lon)}."""
+    import numpy as np
+
+    r = R.with_xy(routes).select("line_id", "direction", "seq", "x", "y", "dist_m", "lat", "lon")
+    pdf = r.toPandas().sort_values(["line_id", "direction", "seq"], kind="mergesort")
+    out = {}
+    for (line, d), g in pdf.groupby(["line_id", "direction"], sort=False):
+        out[(line, int(d))] = tuple(g[c].to_numpy(dtype=t) for c, t in (
+            ("x", np.float64), ("y", np.float64), ("seq", np.int32), ("dist_m", np.float64),
+            ("lat", np.float64), ("lon", np.float64)))
+    return out
+
+
+def _nearest_block(px, py, wx, wy, rows: int = 4096):
+    """Index of the nearest waypoint (first on ties, i.e. lowest seq) and its planar distance."""
+    import numpy as np
+
+    n = len(px)
+    idx = np.empty(n, dtype=np.int64)
+    off = np.empty(n, dtype=np.float64)
+    step = max(1, rows * 256 // max(len(wx), 1))
+    for a in range(0, n, step):
+        b = min(n, a + step)
+        dist = np.hypot(px[a:b, None] - wx[None, :], py[a:b, None] - wy[None, :])
+        k = np.argmin(dist, axis=1)
+        idx[a:b] = k
+        off[a:b] = dist[np.arange(b - a), k]
+    return idx, off
+
+
+def _snap_batches(bc, lat: str, lon: str, prefix: str):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        routes = bc.value
+        for pdf in batches:
+            n = len(pdf)
+            out = {}
+            for d in (1, 2):
+                for fld in SNAP_FIELDS:
+                    out[f"{prefix}s{d}_{fld}"] = np.full(n, np.nan) if _SNAP_TYPES[fld] == "double" else \
+                        np.full(n, -1, dtype=np.int64)
+            lines = pdf["line_id"].to_numpy()
+            px = pdf["_sx"].to_numpy(dtype=np.float64)
+            py = pdf["_sy"].to_numpy(dtype=np.float64)
+            plat = pdf[lat].to_numpy(dtype=np.float64)
+            plon = pdf[lon].to_numpy(dtype=np.float64)
+            ok = ~(np.isnan(px) | np.isnan(py))
+            for line in pd.unique(lines):
+                sel = np.nonzero((lines == line) & ok)[0]
+                if len(sel) == 0:
+                    continue
+                for d in (1, 2):
+                    wp = routes.get((line, d))
+                    if wp is None:
+                        continue
+                    wx, wy, wseq, wd, wlat, wlon = wp
+                    k, o = _nearest_block(px[sel], py[sel], wx, wy)
+                    out[f"{prefix}s{d}_off"][sel] = o
+                    out[f"{prefix}s{d}_seq"][sel] = wseq[k]
+                    out[f"{prefix}s{d}_dist_m"][sel] = wd[k]
+                    out[f"{prefix}s{d}_wlat"][sel] = wlat[k]
+                    out[f"{prefix}s{d}_wlon"][sel] = wlon[k]
+                    out[f"{prefix}s{d}_goff"][sel] = geo.geodesic_np(plat[sel], plon[sel], wlat[k], wlon[k])
+            res = pdf.copy()
+            for k2, v in out.items():
+                if k2.endswith("_seq"):
+                    res[k2] = pd.array(np.where(v < 0, pd.NA, v), dtype="Int32")
+                else:
+                    res[k2] = v
+            yield res
+
+    return run
+
+
+def with_snaps(points: DataFrame, routes: DataFrame, lat: str = "lat", lon: str = "lon",
                prefix: str = "") -> DataFrame:
     """Add ``{prefix}s1`` and ``{prefix}s2``: nearest waypoint on each direction's route (null if none).
 
-    ``points`` needs line_id and coordinates; a point of a line without
-    routes gets nulls.
+    Each is a struct (off, seq, dist_m, wlat, wlon, goff): planar offset in
+    projected metres, the waypoint's seq, dist_m and position, and the
+    ellipsoidal offset.  The nearest waypoint minimises the planar offset,
+    ties to the lowest seq.
+
+    The route table (bounded by lines x waypoints, never by pings) is
+    shipped to the executors once, behind a row-count check, and every
+    partition of points is snapped in place by vectorised NumPy: no shuffle
+    and no per-row Python.  Beyond the bound, the same nearest-waypoint rule
+    runs as a JVM join against the packed routes.
     """
+    from fleetlens.session import BROADCAST_MAX_ROWS
+
+    spark = points.sparkSession
+    n_wp = routes.count()
+    if n_wp > BROADCAST_MAX_ROWS:
+        return _with_snaps_jvm(points, pack_routes(routes), lat, lon, prefix)
+    bc = spark.sparkContext.broadcast(_route_arrays(routes))
+    x, y = geo.utm_xy(F.col(lat), F.col(lon))
+    staged = points.withColumns({"_sx": x, "_sy": y})
+    from pyspark.sql import types as T
+
+    fields = list(staged.schema.fields)
+    for d in (1, 2):
+        for fld in SNAP_FIELDS:
+            fields.append(T.StructField(f"{prefix}s{d}_{fld}",
+                                        T.IntegerType() if fld == "seq" else T.DoubleType(), True))
+    snapped = staged.mapInPandas(_snap_batches(bc, lat, lon, prefix), T.StructType(fields))
+    cols = {}
+    for d in (1, 2):
+        name = f"{prefix}s{d}"
+        present = F.col(f"{name}_seq").isNotNull()
+        cols[name] = F.when(present, F.struct(*[F.col(f"{name}_{fld}").alias(fld) for fld in SNAP_FIELDS]))
+    out = snapped.withColumns(cols)
+    return out.drop("_sx", "_sy", *[f"{prefix}s{d}_{fld}" for d in (1, 2) for fld in SNAP_FIELDS])
+
+
+def _with_snaps_jvm(points: DataFrame, packed: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
+    """JVM form of ``with_snaps`` over packed routes (one row per line), for route tables past the bound."""
     x, y = geo.utm_xy(F.col(lat), F.col(lon))
     pk = packed.select(F.col("line_id").alias("_pk_line"), F.col("wps1").alias("_wps1"), F.col("wps2").alias("_wps2"))
     j = points.join(pk, points["line_id"] == pk["_pk_line"], "left")
@@ -59,7 +177,18 @@ def with_snaps(points: DataFrame, packed: DataFrame, lat: str = "lat", lon: str
         prefix + "s1": nearest(F.col("_wps1"), F.col("_sx"), F.col("_sy")),
         prefix + "s2": nearest(F.col("_wps2"), F.col("_sx"), F.col("_sy")),
     })
-    return j.drop("_pk_line", "_wps1", "_wps2", "_sx", "_sy")
+    j = j.drop("_pk_line", "_wps1", "_wps2", "_sx", "_sy")
+    cols = {}
+    for d in (1, 2):
+        name = f"_{prefix}g{d}"
+        j = j.withColumns({f"{name}_lat": F.col(f"{prefix}s{d}")["wlat"], f"{name}_lon": F.col(f"{prefix}s{d}")["wlon"]})
+        j = geo.with_geodesic(j, lat, lon, f"{name}_lat", f"{name}_lon", f"{name}_off")
+        s = F.col(f"{prefix}s{d}")
+        cols[f"{prefix}s{d}"] = F.when(s.isNotNull(), F.struct(
+            s["off"].alias("off"), s["seq"].alias("seq"), s["dist_m"].alias("dist_m"), s["wlat"].alias("wlat"),
+            s["wlon"].alias("wlon"), F.col(f"{name}_off").alias("goff")))
+    j = j.withColumns(cols)
+    return j.drop(*[c for c in j.columns if c.startswith(f"_{prefix}g")])
 
 
 def best_of(s1: Column, s2: Column) -> tuple[Column, Column]:
@@ -71,9 +200,9 @@ def best_of(s1: Column, s2: Column) -> tuple[Column, Column]:
     return direction, snap
 
 
-def snap_to_route(points: DataFrame, packed: DataFrame) -> DataFrame:
+def snap_to_route(points: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per (point, direction with a route): nearest waypoint's seq and dist_m, and the offset."""
-    s = with_snaps(points, packed)
+    s = with_snaps(points, routes)
     both = F.array(
         F.struct(F.lit(1).alias("direction"), F.col("s1").alias("s")),
         F.struct(F.lit(2).alias("direction"), F.col("s2").alias("s")),
@@ -86,9 +215,9 @@ def snap_to_route(points: DataFrame, packed: DataFrame) -> DataFrame:
     )
 
 
-def snap_best_direction(points: DataFrame, packed: DataFrame) -> DataFrame:
+def snap_best_direction(points: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per point: the nearer route direction and its snap (nulls when the line has no route)."""
-    s = with_snaps(points, packed)
+    s = with_snaps(points, routes)
     d, b = best_of(F.col("s1"), F.col("s2"))
     return s.select(
         *points.columns, d.alias("best_direction"),
@@ -136,10 +265,10 @@ def terminal_proximity(best: DataFrame, terminals: DataFrame) -> DataFrame:
     b = best.where(F.col("best_direction").isNotNull())
     j = b.join(arr, (b["line_id"] == arr["line_id"]) & (b["best_direction"] == arr["direction"]), "left").drop(
         arr["line_id"]).drop(arr["direction"])
-    dist = geo.geodesic_m(F.col("lat"), F.col("lon"), F.col("term_lat"), F.col("term_lon"))
+    j = geo.with_geodesic(j, "lat", "lon", "term_lat", "term_lon", "terminal_dist_m")
     return j.select(
         "archive", "member", "pos", "line_id", "best_direction",
-        dist.alias("terminal_dist_m"), (dist <= F.col("term_radius_m")).alias("at_terminal"),
+        "terminal_dist_m", (F.col("terminal_dist_m") <= F.col("term_radius_m")).alias("at_terminal"),
     )
 
 

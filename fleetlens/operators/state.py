@@ -41,7 +41,7 @@ FOLD_INPUT = [
 ]
 
 
-def state_inputs(pings: DataFrame, packed: DataFrame, terminals: DataFrame) -> DataFrame:
+def state_inputs(pings: DataFrame, routes: DataFrame, terminals: DataFrame) -> DataFrame:
     """Per ping and direction: route present, nearest waypoint's dist_m, geodesic offset, inside terminal.
 
     ``pings`` carries archive, member, pos, vehicle_id, line_id, lat, lon,
@@ -49,21 +49,22 @@ def state_inputs(pings: DataFrame, packed: DataFrame, terminals: DataFrame) -> D
     lon, radius_m); the arrival terminal of a direction is its seq 1, else
     its highest seq.
     """
-    s = snap.with_snaps(pings, packed)
+    s = snap.with_snaps(pings, routes)
     arr = broadcast_if_small(R.arrival_terminals(terminals))
-    cols = {}
     for d in (1, 2):
         t = arr.where(F.col("direction") == d).select(
             F.col("line_id").alias(f"_t{d}_line"), F.col("term_lat").alias(f"_t{d}_lat"),
             F.col("term_lon").alias(f"_t{d}_lon"), F.col("term_radius_m").alias(f"_t{d}_r"))
         s = s.join(t, s["line_id"] == t[f"_t{d}_line"], "left").drop(f"_t{d}_line")
-        sd = F.col(f"s{d}")
-        tdist = geo.geodesic_m(F.col("lat"), F.col("lon"), F.col(f"_t{d}_lat"), F.col(f"_t{d}_lon"))
-        cols[f"has{d}"] = sd.isNotNull()
-        cols[f"d{d}"] = sd["dist_m"]
-        cols[f"off{d}"] = geo.geodesic_m(F.col("lat"), F.col("lon"), sd["wlat"], sd["wlon"])
-        cols[f"in{d}"] = F.coalesce(tdist <= F.col(f"_t{d}_r"), F.lit(False))
-    return s.select(*[c for c in pings.columns], *[v.alias(k) for k, v in cols.items()])
+        s = geo.with_geodesic(s, "lat", "lon", f"_t{d}_lat", f"_t{d}_lon", f"_tdist{d}")
+        s = s.withColumns({
+            f"off{d}": F.col(f"s{d}")["goff"],
+            f"has{d}": F.col(f"s{d}").isNotNull(),
+            f"d{d}": F.col(f"s{d}")["dist_m"],
+            f"in{d}": F.coalesce(F.col(f"_tdist{d}") <= F.col(f"_t{d}_r"), F.lit(False)),
+        })
+    extra = [f"{k}{d}" for d in (1, 2) for k in ("has", "d", "off", "in")]
+    return s.select(*pings.columns, *extra)
 
 
 class Transition:

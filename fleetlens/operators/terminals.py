@@ -55,7 +55,7 @@ def farthest_cluster_pair(summary: DataFrame) -> DataFrame:
     return best.select("line_id", "b.cluster_a", "b.cluster_b", "b.sep_m")
 
 
-def order_terminals(pair: DataFrame, summary: DataFrame, routes: DataFrame, packed: DataFrame) -> DataFrame:
+def order_terminals(pair: DataFrame, summary: DataFrame, routes: DataFrame) -> DataFrame:
     """Number the two farthest clusters 0 and 1 along each direction of the line's route.
 
     Each cluster centre snaps to the route's nearest waypoint; seq 0 goes to
@@ -63,7 +63,7 @@ def order_terminals(pair: DataFrame, summary: DataFrame, routes: DataFrame, pack
     """
     two = pair.select("line_id", F.explode(F.array("cluster_a", "cluster_b")).alias("cluster_id"))
     cl = two.join(summary.select("line_id", "cluster_id", "lat", "lon", "radius_m"), ["line_id", "cluster_id"])
-    snapped = snap.snap_to_route(cl.select("line_id", "cluster_id", "lat", "lon", "radius_m"), packed)
+    snapped = snap.snap_to_route(cl.select("line_id", "cluster_id", "lat", "lon", "radius_m"), routes)
     w = Window.partitionBy("line_id", "direction").orderBy("dist_m", "cluster_id")
     return snapped.select(
         "line_id", F.col("direction").cast("int").alias("direction"),

@@ -3,7 +3,7 @@
 ``Fleet(spark, folder)`` reads the raw feed tables of ``folder`` and exposes
 each derived table (typed pings, clean pings, trips, stand-in routes, speed
 profile, lookups, queries, last pings) as a property computed on first use.
-Model tables that many later stages read (routes, packed routes, lookups)
+Model tables that many later stages read (routes, lookups)
 are materialised once under the session's checkpoint folder, which cuts
 their lineage and gives a cheap, exact size for the broadcast check.
 """
@@ -77,9 +77,6 @@ class Fleet:
         wps = R.stand_in_waypoints(self.trips, self.directions, self.allowlist)
         return materialize(R.cumulative_distance(wps).select(*R.ROUTE_COLUMNS))
 
-    @cached_property
-    def packed(self) -> DataFrame:
-        return broadcast_if_small(materialize(snap.pack_routes(self.routes)))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -97,7 +94,7 @@ class Fleet:
     def snapped(self) -> DataFrame:
         """Clean pings snapped to each direction's route (``snap_to_route``), with vehicle and time."""
         pts = self.clean.select("archive", "member", "pos", "vehicle_id", "line_id", "lat", "lon", "ts")
-        return snap.snap_to_route(pts, self.packed)
+        return snap.snap_to_route(pts, self.routes)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -165,7 +162,7 @@ class Fleet:
 
     @cached_property
     def ordered_terminals(self) -> DataFrame:
-        return terminals.order_terminals(self.cluster_pair, self.cluster_summary, self.routes, self.packed)
+        return terminals.order_terminals(self.cluster_pair, self.cluster_summary, self.routes)
 
     @cached_property
     def terminals(self) -> DataFrame:
@@ -178,4 +175,4 @@ class Fleet:
         pts = self.clean.where(F.col("vehicle_id") != "").join(
             F.broadcast(self.allowlist.select("line_id").distinct()), "line_id", "left_semi").select(
             "archive", "member", "pos", "vehicle_id", "line_id", "lat", "lon", "ts")
-        return state.state_inputs(pts, self.packed, self.endpoints)
+        return state.state_inputs(pts, self.routes, self.endpoints)

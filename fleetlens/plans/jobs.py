@@ -216,7 +216,7 @@ def snap_best_direction(spark: SparkSession, folder: str) -> DataFrame:
     f = Fleet(spark, folder)
     pts = f.clean.join(F.broadcast(f.allowlist.select("line_id").distinct()), "line_id", "left_semi").select(
         "archive", "member", "pos", "line_id", "lat", "lon")
-    return snap.snap_best_direction(pts, f.packed).select(
+    return snap.snap_best_direction(pts, f.routes).select(
         "archive", "member", "pos", "line_id", "best_direction", "seq", "dist_m", "offset_m")
 
 
@@ -231,7 +231,7 @@ def terminal_proximity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each clean ping lies inside the arrival terminal of its nearest route direction."""
     f = Fleet(spark, folder)
     pts = f.clean.select("archive", "member", "pos", "line_id", "lat", "lon")
-    best = snap.snap_best_direction(pts, f.packed)
+    best = snap.snap_best_direction(pts, f.routes)
     return snap.terminal_proximity(best, f.endpoints)
 
 
@@ -274,7 +274,7 @@ def traffic_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Recent over historical speed at every query whose last ping snaps to a route."""
     f = Fleet(spark, folder)
     q = f.queries.join(f.last, ["vehicle_id", "line_id", "query_ts"])
-    q = snap.with_snaps(q, f.packed, "last_lat", "last_lon", prefix="l")
+    q = snap.with_snaps(q, f.routes, "last_lat", "last_lon", prefix="l")
     d, s = snap.best_of(F.col("ls1"), F.col("ls2"))
     q = q.withColumns({"direction": d, "_d": s["dist_m"]}).where(F.col("direction").isNotNull())
     q = q.withColumns({
@@ -317,12 +317,12 @@ def integrated_eta(spark: SparkSession, folder: str) -> DataFrame:
 
 def _arrival(f: Fleet) -> DataFrame:
     q = f.queries.where(F.col("task") == "T1")
-    return predict.predict_arrival(q, f.last, f.allowlist, f.packed, f.hourly, f.p)
+    return predict.predict_arrival(q, f.last, f.allowlist, f.routes, f.hourly, f.p)
 
 
 def _position(f: Fleet) -> DataFrame:
     q = f.queries.where(F.col("task") == "T2")
-    return predict.predict_position(q, f.last, f.allowlist, f.packed, f.hourly, f.routes, f.p,
+    return predict.predict_position(q, f.last, f.allowlist, f.routes, f.hourly, f.p,
                                     segments=f.segments, ends=f.ends)
 
 

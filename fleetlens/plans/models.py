@@ -172,9 +172,6 @@ class Models:
             *ROUTE_KEY, "seq", F.col("lat_s").alias("lat"), F.col("lon_s").alias("lon"))
         return materialize(R.cumulative_distance(sm).select(*R.ROUTE_COLUMNS))
 
-    @cached_property
-    def packed(self) -> DataFrame:
-        return broadcast_if_small(materialize(snap.pack_routes(self.routes)))
 
     @cached_property
     def route_status(self) -> DataFrame:
@@ -212,7 +209,7 @@ class Models:
             pts, ["line_id"], ["archive", "member", "pos"], p.stop_eps_m, p.stop_min_samples))
         summary = terminals.cluster_summary(clustered, p)
         pair = terminals.farthest_cluster_pair(summary)
-        ordered = terminals.order_terminals(pair, summary, self.routes, self.packed)
+        ordered = terminals.order_terminals(pair, summary, self.routes)
         return materialize(terminals.terminals_with_fallback(self.routes, ordered, self.stops, pair, p))
 
     @cached_property
@@ -229,7 +226,7 @@ class Models:
     @cached_property
     def profile(self) -> DataFrame:
         pts = self.clean.select("archive", "member", "pos", "vehicle_id", "line_id", "lat", "lon", "ts")
-        obs = speed.speed_observations(snap.snap_to_route(pts, self.packed), self.p)
+        obs = speed.speed_observations(snap.snap_to_route(pts, self.routes), self.p)
         return materialize(speed.speed_profile(obs, self.p))
 
     @cached_property
@@ -260,8 +257,8 @@ class Models:
         """Answers to every query row from these models: both tasks in one table."""
         t1 = queries.where(F.col("task") == "T1")
         t2 = queries.where(F.col("task") == "T2")
-        a = predict.predict_arrival(t1, last, self.f.allowlist, self.packed, self.hourly, self.p)
-        b = predict.predict_position(t2, last, self.f.allowlist, self.packed, self.hourly, self.routes, self.p,
+        a = predict.predict_arrival(t1, last, self.f.allowlist, self.routes, self.hourly, self.p)
+        b = predict.predict_position(t2, last, self.f.allowlist, self.routes, self.hourly, self.p,
                                      segments=self.segments, ends=self.ends)
         return evaluate.all_predictions(a, b)
 
@@ -432,7 +429,7 @@ def replace_model_partitions(spark: SparkSession, folder: str) -> DataFrame:
     f = Fleet(spark, folder)
     cutoff = clock.local_stamp_to_utc(F.lit(PROFILE_CUTOFF_LOCAL), f.p.utc_offset_s)
     pts = f.clean.select("archive", "member", "pos", "vehicle_id", "line_id", "lat", "lon", "ts")
-    snapped = snap.snap_to_route(pts, f.packed)
+    snapped = snap.snap_to_route(pts, f.routes)
     early = speed.speed_profile(speed.speed_observations(snapped.where(F.col("ts") < cutoff), f.p), f.p)
     full = speed.speed_profile(speed.speed_observations(snapped, f.p), f.p)
     cols = [*speed.PROFILE_KEY, "p50", "n"]
