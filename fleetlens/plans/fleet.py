@@ -59,12 +59,13 @@ class Fleet:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return quality.clean_pings(self.pings, self.p)
+        """Clean pings, written once per run: every later stage reads them, often more than once."""
+        return materialize(quality.clean_pings(self.pings, self.p), "clean_pings")
 
     @cached_property
     def trips(self) -> DataFrame:
         """Clean pings of non-empty vehicles with trip number and id, carrying lat and lon."""
-        return trips.segment_trips(self.clean, self.p, keep=["lat", "lon"])
+        return materialize(trips.segment_trips(self.clean, self.p, keep=["lat", "lon"]), "trips")
 
     @cached_property
     def directions(self) -> DataFrame:
@@ -138,12 +139,12 @@ class Fleet:
     def directed(self) -> DataFrame:
         """Clean pings of non-empty vehicles with their trip's direction and UTM metres."""
         d = self.trips.join(self.directions.select("line_id", "trip_id", "direction"), ["line_id", "trip_id"])
-        return R.with_xy(d.select("archive", "member", "pos", "line_id", "direction", "vehicle_id", "ts",
-                                  "lat", "lon"))
+        return materialize(R.with_xy(d.select("archive", "member", "pos", "line_id", "direction", "vehicle_id",
+                                              "ts", "lat", "lon")), "directed")
 
     @cached_property
     def stops(self) -> DataFrame:
-        return trips.long_stops(self.clean, self.p)
+        return materialize(trips.long_stops(self.clean, self.p), "long_stops")
 
     @cached_property
     def clustered(self) -> DataFrame:

@@ -121,8 +121,8 @@ class Models:
         t = trips.segment_trips(self.clean, self.p, keep=["lat", "lon"])
         d = trips.trip_directions(t)
         j = t.join(d.select("line_id", "trip_id", "direction"), ["line_id", "trip_id"])
-        return R.with_xy(j.select("archive", "member", "pos", "line_id", "direction", "vehicle_id", "ts",
-                                  "lat", "lon"))
+        return materialize(R.with_xy(j.select("archive", "member", "pos", "line_id", "direction", "vehicle_id",
+                                              "ts", "lat", "lon")), "directed")
 
     @cached_property
     def gates(self) -> DataFrame:
@@ -199,7 +199,7 @@ class Models:
 
     @cached_property
     def stops(self) -> DataFrame:
-        return trips.long_stops(self.clean, self.p)
+        return materialize(trips.long_stops(self.clean, self.p), "long_stops")
 
     @cached_property
     def terminals(self) -> DataFrame:
