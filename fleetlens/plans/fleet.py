@@ -47,8 +47,15 @@ class Fleet:
 
     @cached_property
     def judged(self) -> DataFrame:
-        """Every record of readable members, typed, with its rejection reason."""
-        return feed.judged_records(self.tables.raw, self.tables.members, self.allowlist, self.p)
+        """Every record of readable members, typed, with its rejection reason: the load table.
+
+        It is written once per run.  Later filters (accepted rows, service
+        hours, the city box) then run against typed Parquet columns and reach
+        the scan, instead of being pushed below the typing and repeating it
+        once per predicate.
+        """
+        return materialize(feed.judged_records(self.tables.raw, self.tables.members, self.allowlist, self.p),
+                           "loaded_records")
 
     @cached_property
     def pings(self) -> DataFrame:
@@ -59,8 +66,8 @@ class Fleet:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean pings, written once per run: every later stage reads them, often more than once."""
-        return materialize(quality.clean_pings(self.pings, self.p), "clean_pings")
+        """Clean pings: a filter on the written load table, pushed into its scan."""
+        return quality.clean_pings(self.pings, self.p)
 
     @cached_property
     def trips(self) -> DataFrame:
