@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, Params
 from fleetlens.functions import clock
+from fleetlens.session import broadcast_if_small
 
 BUCKET_S = 3600
 
@@ -57,9 +58,12 @@ def last_ping_per_probe(queries: DataFrame, pings: DataFrame, p: Params = DEFAUL
         "bucket",
         F.explode(F.sequence(F.floor(lo_s / BUCKET_S).cast("bigint"), F.floor(hi_s / BUCKET_S).cast("bigint"))),
     )
+    # Only pings in the hours some probe looks at can match; the hour set is tiny (five per query
+    # hour), so it is shipped to the scan side and the pings are cut down before the shuffle.
+    hours = broadcast_if_small(probes.select("bucket").distinct())
     pk = pings.select("vehicle_id", "line_id", "ts", "lat", "lon", "archive", "member", "pos").withColumn(
         "bucket", _bucket(F.col("ts"))
-    )
+    ).join(hours, "bucket", "left_semi")
     lo = F.col("query_ts") - F.make_dt_interval(secs=F.lit(p.lookback_s))
     m = probes.join(pk, ["vehicle_id", "line_id", "bucket"]).where(
         (F.col("ts") > lo) & (F.col("ts") < F.col("query_ts"))
@@ -100,8 +104,11 @@ def recent_line_speed(probes: DataFrame, clean: DataFrame, p: Params = DEFAULT)
     )
     # Collapse the line's pings per instant first: the join then carries one
     # row per (line, ts) instead of one per ping.
+    hours = broadcast_if_small(prb.select("bucket").distinct())
     pk = (
         clean.where(F.col("speed_kmh").between(1, p.speed_max_kmh))
+        .withColumn("bucket", _bucket(F.col("ts")))
+        .join(hours, "bucket", "left_semi")
         .groupBy("line_id", "ts")
         .agg(F.count(F.lit(1)).alias("c"), F.sum("speed_kmh").alias("s"))
         .withColumn("bucket", _bucket(F.col("ts")))

@@ -1,9 +1,10 @@
 """Trips, trip directions and long stops: sessions over each vehicle's pings.
 
 Sessions are found with ``lag`` and a running sum over the vehicle's pings
-ordered by time, which Spark runs as one sort per (line, vehicle) partition.
-The repeated pings of the feed share their copy's session, since their gap
-is zero.
+ordered by time.  The ordered scan is split by day and stitched across day
+boundaries on a small per-day table, so no window partition holds more than
+one vehicle-day however long the history.  The repeated pings of the feed
+share their copy's session, since their gap is zero.
 """
 
 from __future__ import annotations
@@ -17,15 +18,37 @@ from fleetlens.functions import clock
 ORDER = ["ts", "archive", "member", "pos"]
 
 
+DAY_S = 86400
+
+
 def _sessions(df: DataFrame, gap_s: int, out: str) -> DataFrame:
-    """Number sessions per (line, vehicle): a gap over ``gap_s`` whole seconds starts one."""
-    w = Window.partitionBy("line_id", "vehicle_id").orderBy(*ORDER)
+    """Number sessions per (line, vehicle): a gap over ``gap_s`` whole seconds starts one.
+
+    The ordered scan runs per (line, vehicle, UTC day), so one vehicle's
+    long history is split over many window partitions instead of one.  Day
+    boundaries are then stitched exactly on a small table of one row per
+    vehicle and day: the first ping of a day starts a session when the gap
+    from the previous day's last ping exceeds ``gap_s``, and each day's
+    numbers are offset by the sessions started on earlier days.
+    """
     secs = clock.epoch_seconds(F.col("ts"))
-    gap = secs - F.lag(secs).over(w)
-    start = F.when(gap > gap_s, F.lit(1)).otherwise(F.lit(0))
-    return df.withColumn("_start", start).withColumn(
-        out, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).drop("_start")
+    d = df.withColumns({"_secs": secs, "_day": F.floor(secs / F.lit(DAY_S)).cast("bigint")})
+    w = Window.partitionBy("line_id", "vehicle_id", "_day").orderBy(*ORDER)
+    gap = F.col("_secs") - F.lag("_secs").over(w)
+    d = d.withColumn("_start", F.when(gap > gap_s, F.lit(1)).otherwise(F.lit(0)))
+    d = d.withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    days = d.groupBy("line_id", "vehicle_id", "_day").agg(
+        F.min("_secs").alias("_first"), F.max("_secs").alias("_last"), F.sum("_start").alias("_n"))
+    wd = Window.partitionBy("line_id", "vehicle_id").orderBy("_day")
+    prev_last = F.lag("_last").over(wd)
+    days = days.withColumn("_new", F.when(prev_last.isNotNull() & (F.col("_first") - prev_last > gap_s), F.lit(1))
+                           .otherwise(F.lit(0)))
+    days = days.withColumn(
+        "_offset",
+        F.sum(F.col("_new") + F.col("_n")).over(wd.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
+    d = d.join(days.select("line_id", "vehicle_id", "_day", "_offset"), ["line_id", "vehicle_id", "_day"])
+    d = d.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+    return d.drop("_secs", "_day", "_start", "_local", "_offset")
 
 
 def segment_trips(clean: DataFrame, p: Params = DEFAULT, keep: list[str] | None = None) -> DataFrame:
@@ -96,9 +119,10 @@ def long_stops(clean: DataFrame, p: Params = DEFAULT) -> DataFrame:
         "archive", "member", "pos", "line_id", "vehicle_id", "lat", "lon", "ts"
     )
     z = _sessions(z, p.stop_gap_s, "episode_no")
-    we = Window.partitionBy("line_id", "vehicle_id", "episode_no")
-    dur = clock.seconds_between(F.max("ts").over(we), F.min("ts").over(we))
-    return z.withColumn("duration_s", dur).where(F.col("duration_s") >= p.dwell_s)
+    ep = z.groupBy("line_id", "vehicle_id", "episode_no").agg(
+        clock.seconds_between(F.max("ts"), F.min("ts")).alias("duration_s"))
+    long_ep = ep.where(F.col("duration_s") >= p.dwell_s)
+    return z.join(long_ep, ["line_id", "vehicle_id", "episode_no"])
 
 
 def stop_episode_summary(stops: DataFrame) -> DataFrame:

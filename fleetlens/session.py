@@ -19,14 +19,20 @@ from pyspark.sql import functions as F
 # is shipped whole to every executor.  Model tables are bounded by the number
 # of lines, directions, segments and hours, not by the ping volume; the check
 # guards against a misconfigured run where they are not.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume (UTC, AQE, no UI).
+
+    ``driver_memory`` matters in local mode only, where the driver JVM also
+    runs the tasks.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

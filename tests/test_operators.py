@@ -252,3 +252,21 @@ def test_geodesic_distance(spark):
     # One tenth of a degree of latitude near 22.85 S on WGS84.
     assert got[1] == pytest.approx(11074.19, abs=0.01)
     assert not math.isnan(got[1])
+
+
+def test_sessions_and_pairs_cross_midnight(spark):
+    # Made-up pings around 00:00 UTC: a trip and a speed pair both continue across the day boundary.
+    base = dt.datetime(2031, 3, 4, 23, 58, 0, tzinfo=UTC)
+    rows = [("a", "m", i, "V1", "483", -22.9, -43.2, base + dt.timedelta(seconds=s), None, 0)
+            for i, s in enumerate((0, 60, 120, 180, 900, 1000))]
+    p = spark.createDataFrame(rows, "archive string, member string, pos int, vehicle_id string, line_id string, "
+                                    "lat double, lon double, ts timestamp, device_ts timestamp, speed_kmh int")
+    got = [r["trip_no"] for r in trips.segment_trips(p).orderBy("pos").collect()]
+    assert got == [0, 0, 0, 0, 1, 1]
+    snapped = spark.createDataFrame(
+        [("a", "m", i, "V1", "483", base + dt.timedelta(seconds=s), 1, d, 0.0)
+         for i, (s, d) in enumerate([(0, 0.0), (60, 300.0), (120, 600.0), (180, 900.0)])],
+        "archive string, member string, pos int, vehicle_id string, line_id string, ts timestamp, "
+        "direction int, dist_m double, offset_m double")
+    obs = speed.speed_observations(snapped).orderBy("pos").collect()
+    assert [(r["pos"], r["speed_kmh"], r["hour"]) for r in obs] == [(1, 18.0, 20), (2, 18.0, 20), (3, 18.0, 21)]
