@@ -343,7 +343,7 @@ def _errors(f: Fleet) -> DataFrame:
 
 def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Error of every prediction that has a truth row: seconds (T1) or metres (T2)."""
-    return _errors(Fleet(spark, folder))
+    return _errors(Fleet(spark, folder)).select("batch_id", "id", "task", "error")
 
 
 def error_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,11 +51,34 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
-def write_if_absent(df: DataFrame, path: str, force: bool = False) -> DataFrame:
-    """Create the table at ``path`` when absent, or replace it whole when ``force``; return it read back."""
+def _complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """Paths of the complete versions of a table stored under ``base``, oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    return [f"{base}/{n}" for n in names if n.startswith("v") and table_exists(spark, f"{base}/{n}")]
+
+
+def write_if_absent(df: DataFrame, base: str, force: bool = False) -> DataFrame:
+    """The table stored under ``base``: created when absent, rebuilt when ``force``.
+
+    Each build is a new version folder; the newest complete version is the
+    table.  A rebuild never deletes the versions before it, and a build that
+    stops half-way is never read, since only versions with a success marker
+    count.
+    """
+    import time
+    import uuid
+
     spark = df.sparkSession
-    if force or not table_exists(spark, path):
-        df.write.mode("overwrite").parquet(path)
+    versions = _complete_versions(spark, base)
+    if versions and not force:
+        return spark.read.parquet(versions[-1])
+    path = f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

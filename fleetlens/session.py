@@ -41,6 +41,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        # The status store keeps every finished query's plan even with the UI off; the
+        # jobs build deep expression trees, so only recent history is kept.
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.ui.retainedJobs", "100")
+        .config("spark.ui.retainedStages", "100")
+        .config("spark.ui.retainedTasks", "10000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

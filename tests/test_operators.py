@@ -226,8 +226,8 @@ def test_state_flips_after_dwelling_at_the_terminal():
 
 
 def test_error_summaries(spark):
-    e = spark.createDataFrame([("b", i, "T1", float(v)) for i, v in enumerate((10, 20, 60))],
-                              "batch_id string, id bigint, task string, error double")
+    e = spark.createDataFrame([("b", i, "T1", float(v), True) for i, v in enumerate((10, 20, 60))],
+                              "batch_id string, id bigint, task string, error double, scored boolean")
     b = evaluate.error_by_batch(e).collect()[0]
     assert (b["n"], b["mean_error"], b["median_error"]) == (3, 30.0, 20.0)
     r = evaluate.rmse_scoreboard(e).where(F.col("batch_id").isNotNull()).collect()[0]
