@@ -18,8 +18,9 @@ geography rather than by ping volume:
   cells count their neighbours, over the 5 x 5 block of cells around them.
 * Clusters are found on core *cells*: all core points of a cell belong to
   one cluster, and two cells are linked when some pair of their core points
-  is within ``eps`` (settled from the cells' bounding boxes when these are
-  entirely within or beyond ``eps``, by pair tests otherwise).  The cell
+  is within ``eps`` (settled from bounding boxes of cells, then of
+  sub-cells, when these are entirely within or beyond ``eps``; only points of
+  sub-cell pairs straddling ``eps`` are compared).  The cell
   graph of a key is then resolved by a union-find in one task; its size is
   bounded by the area covered, not by the number of pings.
 """
@@ -113,9 +114,31 @@ def density_labels(points: DataFrame, keys: list[str], eps: float, min_samples:
     return points.join(lab, [*keys, "x", "y"])
 
 
+def _box_range(a0: str, a1: str, b0: str, b1: str, c0: str, c1: str, d0: str, d1: str) -> tuple[Column, Column]:
+    """Smallest and largest distance between points of box [a0,a1]x[c0,c1] and box [b0,b1]x[d0,d1]."""
+    col = F.col
+    gap_x = F.greatest(col(b0) - col(a1), col(a0) - col(b1), F.lit(0.0))
+    gap_y = F.greatest(col(d0) - col(c1), col(c0) - col(d1), F.lit(0.0))
+    span_x = F.greatest(col(b1) - col(a0), col(a1) - col(b0))
+    span_y = F.greatest(col(d1) - col(c0), col(c1) - col(d0))
+    return F.hypot(gap_x, gap_y), F.hypot(span_x, span_y)
+
+
+# Sub-cells per cell side used to settle cell pairs whose bounding boxes straddle eps.
+_SUB = 8
+
+
 def _cell_links(cored: DataFrame, keys: list[str], eps: float) -> DataFrame:
-    """Pairs of distinct core cells (a, b) holding core points within ``eps`` of each other."""
-    boxes = cored.where(F.col("is_core")).groupBy(*keys, "cx", "cy").agg(
+    """Pairs of distinct core cells (a, b) holding core points within ``eps`` of each other.
+
+    Cell pairs are settled from their points' bounding boxes when these lie
+    entirely within or beyond ``eps``.  The others are refined on sub-cells
+    of side ``eps / 8`` the same way, and only sub-cell pairs that still
+    straddle ``eps`` compare their points, so two crowded neighbouring cells
+    never compare all their points with each other.
+    """
+    core = cored.where(F.col("is_core"))
+    boxes = core.groupBy(*keys, "cx", "cy").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
     a = boxes.select(*keys, "cx", "cy", "x0", "x1", "y0", "y1",
                      F.explode(_block(F.col("cx"), F.col("cy"))).alias("b"))
@@ -124,23 +147,32 @@ def _cell_links(cored: DataFrame, keys: list[str], eps: float) -> DataFrame:
                      F.col("x0").alias("u0"), F.col("x1").alias("u1"), F.col("y0").alias("v0"), F.col("y1").alias("v1"))
     pairs = a.join(b, [*keys, "bx", "by"]).where(
         (F.col("cx") < F.col("bx")) | ((F.col("cx") == F.col("bx")) & (F.col("cy") < F.col("by"))))
-    gap_x = F.greatest(F.col("u0") - F.col("x1"), F.col("x0") - F.col("u1"), F.lit(0.0))
-    gap_y = F.greatest(F.col("v0") - F.col("y1"), F.col("y0") - F.col("v1"), F.lit(0.0))
-    span_x = F.greatest(F.col("u1") - F.col("x0"), F.col("x1") - F.col("u0"))
-    span_y = F.greatest(F.col("v1") - F.col("y0"), F.col("y1") - F.col("v0"))
-    pairs = pairs.withColumns({"_min": F.hypot(gap_x, gap_y), "_max": F.hypot(span_x, span_y)})
-    pairs = pairs.where(F.col("_min") <= F.lit(float(eps)))
-    sure = pairs.where(F.col("_max") <= F.lit(float(eps))).select(*keys, "cx", "cy", "bx", "by")
-    unsure = pairs.where(F.col("_max") > F.lit(float(eps))).select(*keys, "cx", "cy", "bx", "by")
-    # Ambiguous pairs of cells: test their core points pairwise.
-    pts = cored.where(F.col("is_core")).select(*keys, "cx", "cy", "x", "y")
-    pa = unsure.join(pts, [*keys, "cx", "cy"])
-    pb = pts.select(*keys, F.col("cx").alias("bx"), F.col("cy").alias("by"), F.col("x").alias("ox"),
-                    F.col("y").alias("oy"))
-    checked = pa.join(pb, [*keys, "bx", "by"]).where(
-        F.hypot(F.col("x") - F.col("ox"), F.col("y") - F.col("oy")) <= F.lit(float(eps))
-    ).select(*keys, "cx", "cy", "bx", "by").distinct()
-    return sure.unionByName(checked)
+    lo, hi = _box_range("x0", "x1", "u0", "u1", "y0", "y1", "v0", "v1")
+    pairs = pairs.withColumns({"_min": lo, "_max": hi}).where(F.col("_min") <= F.lit(float(eps)))
+    link = [*keys, "cx", "cy", "bx", "by"]
+    sure = pairs.where(F.col("_max") <= F.lit(float(eps))).select(*link)
+    unsure = pairs.where(F.col("_max") > F.lit(float(eps))).select(*link)
+
+    side = eps / _SUB
+    pts = core.select(*keys, "cx", "cy", "x", "y", _cell(F.col("x"), side).alias("sx"),
+                      _cell(F.col("y"), side).alias("sy"))
+    subs = pts.groupBy(*keys, "cx", "cy", "sx", "sy").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+    sa = unsure.join(subs, [*keys, "cx", "cy"])
+    sb = subs.select(*keys, F.col("cx").alias("bx"), F.col("cy").alias("by"), F.col("sx").alias("tx"),
+                     F.col("sy").alias("ty"), F.col("x0").alias("u0"), F.col("x1").alias("u1"),
+                     F.col("y0").alias("v0"), F.col("y1").alias("v1"))
+    sp = sa.join(sb, [*keys, "bx", "by"])
+    lo, hi = _box_range("x0", "x1", "u0", "u1", "y0", "y1", "v0", "v1")
+    sp = sp.withColumns({"_min": lo, "_max": hi}).where(F.col("_min") <= F.lit(float(eps)))
+    sure_sub = sp.where(F.col("_max") <= F.lit(float(eps))).select(*link)
+    amb = sp.where(F.col("_max") > F.lit(float(eps))).select(*link, "sx", "sy", "tx", "ty")
+    pa = amb.join(pts, [*keys, "cx", "cy", "sx", "sy"])
+    pb = pts.select(*keys, F.col("cx").alias("bx"), F.col("cy").alias("by"), F.col("sx").alias("tx"),
+                    F.col("sy").alias("ty"), F.col("x").alias("ox"), F.col("y").alias("oy"))
+    checked = pa.join(pb, [*keys, "bx", "by", "tx", "ty"]).where(
+        F.hypot(F.col("x") - F.col("ox"), F.col("y") - F.col("oy")) <= F.lit(float(eps))).select(*link)
+    return sure.unionByName(sure_sub).unionByName(checked).distinct()
 
 
 def _union_find(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -16,6 +16,7 @@ from fleetlens.functions import clock, geo
 from fleetlens.operators import asof, density, evaluate, predict, quality, snap, speed, state, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
+from fleetlens.session import broadcast_if_small
 from fleetlens.sources import feed
 
 # Fleet snapshot instant of ``latest_ping``: 2031-03-06 12:00 local time.
@@ -308,7 +309,7 @@ def integrated_eta(spark: SparkSession, folder: str) -> DataFrame:
     n = F.coalesce(F.col("n_recent"), F.lit(0))
     probes = probes.withColumn("factor", speed.traffic_factor(n, F.col("mean_speed_kmh"), F.col("_hist"), p))
     arrays = speed.speed_arrays(f.neighbourhood)
-    probes = probes.join(F.broadcast(arrays), ["line_id", "direction"], "left")
+    probes = probes.join(broadcast_if_small(arrays), ["line_id", "direction"], "left")
     eta = speed.integrated_eta(F.lit(0.0), F.col("length_m"), F.col("hour"), F.col("factor"), F.col("speeds"), p)
     return probes.select("line_id", "direction", "t0", "factor", eta.alias("eta_s"))
 

@@ -153,8 +153,8 @@ class Models:
         p = self.p
         lines = self.clean.groupBy("line_id").agg(F.count(F.lit(1)).alias("n_line"))
         dirs = self.directed.groupBy(*ROUTE_KEY).agg(F.count(F.lit(1)).alias("n_dir"))
-        allowed = self.f.allowlist.select("line_id").distinct().crossJoin(
-            self.spark.range(1, 3).select(F.col("id").cast("int").alias("direction")))
+        allowed = self.f.allowlist.select("line_id").distinct().select(
+            "line_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("direction"))
         g = allowed.join(lines, "line_id", "left").join(dirs, ROUTE_KEY, "left")
         return g.select(*ROUTE_KEY, F.coalesce("n_line", F.lit(0)).alias("n_line"),
                         F.coalesce("n_dir", F.lit(0)).alias("n_dir"),
@@ -315,7 +315,7 @@ def incremental_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "pings")
     reports = []
     for run, chosen in ((1, first_half), (2, archives), (3, archives)):
-        cand = pings.join(F.broadcast(chosen), "archive", "left_semi")
+        cand = pings.join(broadcast_if_small(chosen), "archive", "left_semi")
         rep = append_new_archives(cand, path)
         rep = chosen.join(rep, "archive", "left").select(
             "archive", F.lit(run).alias("run"), F.coalesce("n_appended", F.lit(0)).cast("bigint").alias("n_appended"))
