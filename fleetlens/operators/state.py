@@ -8,7 +8,7 @@ route and terminal tables: for each direction the nearest waypoint's
 direction's arrival terminal.  The fold itself is then plain scalar logic,
 run per (vehicle, line) over the rows in time order, streaming through the
 group in Arrow batches so that no group is held in memory whole.  The same
-transition drives the stream (``fleetlens.streaming.state``).
+transition drives the stream (``fleetlens.streaming.feed``).
 """
 
 from __future__ import annotations

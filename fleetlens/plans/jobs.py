@@ -3,7 +3,7 @@
 ``folder`` holds the feed tables (``gps_raw``, ``gps_members``,
 ``line_allowlist``, ``query_records``, ``answer_records``) as Parquet.  Every
 job reads them whole and composes the operators of ``fleetlens.operators``
-into one plan; nothing is collected to the driver.
+into one plan; no ping is collected to the driver.
 """
 
 from __future__ import annotations

@@ -22,14 +22,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.config import DEFAULT, Params
+from fleetlens.config import Params
 from fleetlens.functions import clock, geo
-from fleetlens.operators import asof, density, evaluate, predict, quality, snap, speed, terminals, trips
+from fleetlens.operators import asof, density, evaluate, predict, snap, speed, terminals, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
 from fleetlens.schemas import PING_COLUMNS
 from fleetlens.session import broadcast_if_small, materialize, scratch_path
-from fleetlens.sources import feed
 
 ROUTE_KEY = ["line_id", "direction"]
 
