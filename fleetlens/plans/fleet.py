@@ -54,8 +54,13 @@ class Fleet:
         the scan, instead of being pushed below the typing and repeating it
         once per predicate.
         """
-        return materialize(feed.judged_records(self.tables.raw, self.tables.members, self.allowlist, self.p),
-                           "loaded_records")
+        judged = feed.judged_records(self.tables.raw, self.tables.members, self.allowlist, self.p)
+        # A feed stored as a few large files scans as a few tasks; the table is spread over the
+        # session's parallelism before it is written, so the narrow stages that read it are too.
+        want = self.spark.sparkContext.defaultParallelism
+        if judged.rdd.getNumPartitions() < want:
+            judged = judged.repartition(want)
+        return materialize(judged, "loaded_records")
 
     @cached_property
     def pings(self) -> DataFrame:
