@@ -120,7 +120,7 @@ def format_chats(turns: DataFrame, segment_rows: int = 20_000) -> DataFrame:
     def render(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole(frames):
             chosen = []
-            for _, own in frame.groupby("conv_id", sort=False, dropna=False):
+            for _, own in frame.groupby(["segment", "conv_id"], sort=False, dropna=False):
                 enter, leave = own["enter"].iloc[0], own["leave"].iloc[0]
                 chosen += repair(own["role"].tolist(), 0 if pd.isna(enter) else int(enter), None if pd.isna(leave) else int(leave))
             texts = []

@@ -4,8 +4,8 @@ Texts with the same shingle set form one class, and only one row per class is
 compared.  Candidates share at least one of 26 bands of 5 slots, which misses a
 pair at similarity 0.8 with a probability of 5e-5.  Members of a bucket are
 first compared with one leader each, so a large group of copies costs a
-comparison per copy.  Only members that are still in different components are
-then compared with each other.  Null, empty and blank texts have no shingles
+comparison per copy.  Members that are still in different components are then
+compared where they share a rare shingle, which every similar pair does.  Null, empty and blank texts have no shingles
 and are linked with nothing.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import blocks, shingle_sets
@@ -62,6 +62,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that can still reach the similarity.
+
+    Two such sets share one of their rarest shingles: with n shingles, one of
+    the first n - ceil(n * percent / 100) + 1 by frequency.  Copies with many
+    changes of their own begin with those, so they don't meet each other.
+    """
+    words = materialize(apart.join(sets, "id").select("id", "n_shingles", "label", F.explode("grams").alias("gram")), "apart")
+    often = words.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    # A shingle of one set alone takes up a place in its prefix and finds no partner.
+    common = words.join(often, "gram")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "gram"))
+    total = F.count("*").over(Window.partitionBy("id"))
+    reach = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    first = materialize(common.withColumn("place", place + F.col("n_shingles") - total).where(F.col("place") <= reach)
+                        .select("gram", "id", "n_shingles", "label"), "rare")
+    other = first.select("gram", F.col("id").alias("a"), F.col("n_shingles").alias("m"), F.col("label").alias("other"))
+    return first.join(other, "gram").where((F.col("a") < F.col("id")) & (F.col("label") != F.col("other")))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id that each endpoint of ``edges`` (a, b) can reach."""
     both = materialize(edges.union(edges.select("b", "a")).distinct(), "links")
@@ -96,12 +116,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id", F.lit(turn))).alias("l"),
                 F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             other = lead.select("band", "key", F.col("l.id").alias("a"), F.col("l.n_shingles").alias("m"), F.col("l.label").alias("other"))
-        else:  # whatever is still apart is compared in full
+            pairs = now.join(other, ["band", "key"]).where((F.col("label") != F.col("other")) & close)
+        else:  # whatever is still apart
             mixed = now.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-            now = materialize(now.join(mixed.select("band", "key"), ["band", "key"]), "apart")
-            other = now.select("band", "key", F.col("id").alias("a"), F.col("n_shingles").alias("m"), F.col("label").alias("other"))
-            close = close & (F.col("a") < F.col("id"))
-        pairs = now.join(other, ["band", "key"]).where((F.col("label") != F.col("other")) & close)
+            apart = now.join(mixed.select("band", "key"), ["band", "key"]).select("id", "n_shingles", "label").distinct()
+            pairs = _rare_partners(apart, sets, percent).where(close)
         found = _verified(pairs.select("a", F.col("id").alias("b")).distinct(), sets, percent)
         edges = materialize(found if edges is None else edges.union(found), "edges")
         labels = connected(edges)
