@@ -77,9 +77,11 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     total = F.count("*").over(Window.partitionBy("id"))
     reach = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
     first = materialize(common.withColumn("place", place + F.col("n_shingles") - total).where(F.col("place") <= reach)
-                        .select("gram", "id", "n_shingles", "label"), "rare")
-    other = first.select("gram", F.col("id").alias("a"), F.col("n_shingles").alias("m"), F.col("label").alias("other"))
-    return first.join(other, "gram").where((F.col("a") < F.col("id")) & (F.col("label") != F.col("other")))
+                        .withColumn("rest", F.col("n_shingles") - F.col("place") + 1).select("gram", "id", "n_shingles", "label", "rest"), "rare")
+    other = first.select("gram", F.col("id").alias("a"), F.col("n_shingles").alias("m"), F.col("label").alias("other"), F.col("rest").alias("left"))
+    # At their first common shingle, what is left of both sets must still hold the needed overlap.
+    enough = (100 + percent) * F.least("rest", "left") >= percent * (F.col("n_shingles") + F.col("m"))
+    return first.join(other, "gram").where((F.col("a") < F.col("id")) & (F.col("label") != F.col("other")) & enough)
 
 
 def connected(edges: DataFrame) -> DataFrame:
