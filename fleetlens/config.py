@@ -76,10 +76,8 @@ class Params:
     no_route_delay_s: int = 60
     at_target_m: float = 1.0
 
-    # Sampling caps per line (optional step before model building).
+    # Sampling cap per line (optional step before model building).
     route_sample_cap: int = 80_000
-    stop_sample_cap: int = 30_000
-    speed_sample_cap: int = 200_000
 
     @property
     def utc_offset_s(self) -> int:

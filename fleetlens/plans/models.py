@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.config import Params
 from fleetlens.functions import clock, geo
@@ -90,12 +91,13 @@ def replace_partitions(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*ROUTE_KEY).parquet(path))
-    return read_partitioned(spark, path)
+    return read_partitioned(spark, path, df.schema)
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table partitioned by line and direction, with line ids kept as text."""
-    t = spark.read.option("basePath", path).parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table partitioned by line and direction; ``schema`` keeps line ids as text and allows an empty table."""
+    reader = spark.read.option("basePath", path)
+    t = (reader.schema(schema) if schema else reader).parquet(path)
     return t.withColumns({"line_id": F.col("line_id").cast("string"), "direction": F.col("direction").cast("int")})
 
 

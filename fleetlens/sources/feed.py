@@ -44,6 +44,16 @@ def skipped_by_name(member: Column) -> Column:
     return (~member.endswith(".json")) | member.contains("__MACOSX") | by_prefix
 
 
+def whole_json(body: Column) -> Column:
+    """The text as a JSON value, or null unless the whole text is exactly one value.
+
+    The JSON reader ignores what follows a complete value, so the text is read
+    as the content of an array, which must then have one element.
+    """
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.try_parse_json(body).isNotNull() & (F.size(inside) == 1), F.get(inside, 0))
+
+
 def member_audit(members: DataFrame, raw: DataFrame) -> DataFrame:
     """Status and record counts of every archive member.
 
@@ -55,13 +65,9 @@ def member_audit(members: DataFrame, raw: DataFrame) -> DataFrame:
     counts = raw.groupBy("archive", "member").agg(F.count(F.lit(1)).alias("n_flat"))
     m = members.join(counts, ["archive", "member"], "left")
     body = F.col("body")
-    parsed = F.try_parse_json(body)
+    parsed = whole_json(body)
     kind = F.schema_of_variant(parsed)
-    # The JSON reader accepts trailing text after a complete value; a strict
-    # reader does not, so a container must also be the last thing in the text.
-    stripped = F.regexp_replace(body, r"[ \t\n\r\f\x{0b}]+$", "")
     is_array = kind.startswith("ARRAY")
-    trailing = (is_array & ~stripped.endswith("]")) | (kind.startswith("OBJECT") & ~stripped.endswith("}"))
     elements = F.try_variant_get(parsed, "$", "array<variant>")
     n_elem = F.size(elements).cast("bigint")
     n_non_obj = F.size(
@@ -71,7 +77,7 @@ def member_audit(members: DataFrame, raw: DataFrame) -> DataFrame:
         F.when(skipped_by_name(F.col("member")), F.lit(STATUS_SKIPPED))
         .when(body.isNull(), F.lit(STATUS_OK))
         .when(body.rlike(r"^[ \t\n\r\f\x{0b}]*$"), F.lit(STATUS_EMPTY))
-        .when(parsed.isNull() | trailing, F.lit(STATUS_INVALID))
+        .when(parsed.isNull(), F.lit(STATUS_INVALID))
         .when(~is_array, F.lit(STATUS_NOT_ARRAY))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -93,13 +99,11 @@ def body_records(members: DataFrame) -> DataFrame:
     that is not a JSON object; such a record is rejected as a parse error.
     """
     body = F.col("body")
-    parsed = F.try_parse_json(body)
-    stripped = F.regexp_replace(body, r"[ \t\n\r\f\x{0b}]+$", "")
+    parsed = whole_json(body)
     ok = (
         body.isNotNull()
         & ~skipped_by_name(F.col("member"))
         & F.schema_of_variant(parsed).startswith("ARRAY")
-        & stripped.endswith("]")
     )
     exploded = members.where(ok).select(
         "archive", "member",
@@ -166,10 +170,9 @@ def with_reason(pings: DataFrame, allowlist: DataFrame, p: Params = DEFAULT,
                 is_object: Column | None = None) -> DataFrame:
     """Add the first failing validity reason of each typed record, or null.
 
-    The allowlist is small and fixed (one row per line in scope), so it is
-    broadcast.
+    An empty line id is never on the allowlist.
     """
-    allowed = F.broadcast(allowlist.select(F.col("line_id").alias("_allowed")).distinct())
+    allowed = allowlist.where("line_id <> ''").select(F.col("line_id").alias("_allowed")).distinct()
     j = pings.join(allowed, pings["line_id"] == allowed["_allowed"], "left")
     parse_bad = F.col("lat").isNull() | F.col("lon").isNull() | F.col("ts").isNull()
     if is_object is not None:
