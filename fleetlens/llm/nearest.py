@@ -3,8 +3,9 @@
 Each half of a vector is quantised on its own, and a pair of centroids is a
 cell.  A query visits cells by falling summed inner product of the halves, with
 a heap, until they hold enough entries, and every entry of those cells is
-ranked by its exact inner product.  Crowded cells are split into blocks, so a
-very common vector spreads over many tasks.  Vectors that are null, zero or
+ranked by its exact inner product.  Small cells are stored together in regions
+and crowded ones are split into blocks, so a query is sent once to each region
+and a very common vector spreads over many tasks.  Vectors that are null, zero or
 hold null or non-finite components take no part.
 """
 
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import materialize
 
-CENTROIDS = 32  # for each half
+CENTROIDS = 64  # for each half
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on, at most
-ENTRIES = 8_000  # entries that a query's cells hold together, at least
+SHARE, ENTRIES = 0.5, 8_000  # a query's cells hold this share of all entries together, and at least so many
 BLOCK_ROWS = 4_000
 
 
@@ -58,7 +59,7 @@ def visit(first: np.ndarray, second: np.ndarray, counts: np.ndarray, entries: in
     return cells
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, entries: int = ENTRIES) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` best entries found for each row of ``queries``."""
     usable = ("embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
               " and exists(embedding, x -> x <> 0)")
@@ -84,7 +85,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, entries: int =
     sizes = index.groupBy("cell").count().toPandas()  # one row a cell, bounded by the squared number of centroids
     counts = np.zeros(len(books[0]) * width, dtype=np.int64)
     counts[sizes["cell"]] = sizes["count"]
-    blocks = -(-counts // BLOCK_ROWS)
+    entries = max(ENTRIES, int(share * counts.sum()))
+    region = np.cumsum(counts) // BLOCK_ROWS * 2 + (counts > BLOCK_ROWS)  # a crowded cell has a region of its own
+    blocks = np.maximum(1, -(-counts // BLOCK_ROWS))
 
     def probe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -92,31 +95,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, entries: int =
                 part = frame.iloc[start:start + 500]
                 x = np.vstack(part["embedding"])
                 cells = [visit(a, b, counts, entries) for a, b in zip(x[:, :half] @ books[0].T, x[:, half:] @ books[1].T, strict=True)]
-                at = [(i, c, b) for i, own in enumerate(cells) for c in own for b in range(blocks[c])]
-                i, cell, block = np.array(at).T
-                yield part.iloc[i].assign(cell=cell, block=block)
+                at = []
+                for i, own in enumerate(cells):
+                    own = np.array(own)
+                    own = own[np.argsort(region[own], kind="stable")]
+                    for some in np.split(own, np.flatnonzero(np.diff(region[own])) + 1):
+                        at += [(i, region[some[0]], b, some) for b in range(blocks[some[0]])]
+                i, regions, block, visited = zip(*at, strict=True)
+                yield part.iloc[list(i)].assign(region=regions, block=block, cells=visited)
 
     def rank(key: tuple, asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked) and len(found):
             found = found.sort_values("vec_id")
             x, ids = np.vstack(found["embedding"]), found["vec_id"].to_numpy()
-            for start in range(0, len(asked), 200):
-                part = asked.iloc[start:start + 200]
+            cell = found["cell"].to_numpy()
+            for q, vector, visited in zip(asked["vec_id"], asked["embedding"], asked["cells"], strict=True):
+                at = np.flatnonzero(np.isin(cell, visited) & (ids != q))
                 # einsum adds in the same order for every row, so equal vectors tie exactly.
-                scores = np.einsum("ik,jk->ij", np.vstack(part["embedding"]), x)
-                for q, s in zip(part["vec_id"], scores, strict=True):
-                    s = np.where(ids == q, -np.inf, s)
-                    floor = np.partition(s, -k)[-k] if len(s) > k else -np.inf
-                    near = np.flatnonzero((s >= floor) & (s > -np.inf))
-                    near = near[np.argsort(-s[near], kind="stable")][:k]
-                    out.append(pd.DataFrame({"query_id": q, "vec_id": ids[near], "score": s[near]}))
+                score = np.einsum("jk,k->j", x[at], np.asarray(vector))
+                near = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(at) > k else np.arange(len(at))
+                near = near[np.argsort(-score[near], kind="stable")][:k]
+                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[at[near]], "score": score[near]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    block_of = F.create_map(*[F.lit(int(v)) for c in np.flatnonzero(blocks > 1) for v in (c, blocks[c])]) if (blocks > 1).any() else None
-    several = F.lit(1) if block_of is None else F.coalesce(F.try_element_at(block_of, "cell"), F.lit(1))
-    entries_by_block = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), several).cast("int"))
-    probes = asked.mapInPandas(probe, form + ", cell int, block int")
-    best = probes.groupBy("cell", "block").cogroup(entries_by_block.groupBy("cell", "block")).applyInPandas(rank, result)
+    layout = vectors.sparkSession.createDataFrame(
+        pd.DataFrame({"cell": np.arange(len(counts)), "region": region, "several": blocks})[counts > 0], "cell int, region long, several long")
+    stored = index.join(F.broadcast(layout), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "several").cast("int")).drop("several")
+    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>")
+    best = probes.groupBy("region", "block").cogroup(stored.groupBy("region", "block")).applyInPandas(rank, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
