@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -95,20 +96,25 @@ class ByteBpe:
 
     def _merged(self, word: bytes) -> list[int]:
         """Exact merging: the earliest-ranked pair first, from the left."""
-        parts, none = [self.ids[word[i:i + 1]] for i in range(len(word))], (_NEVER, -1)
-        found = [self.ranks.get(p, none) for p in zip(parts, parts[1:], strict=False)]
-        while found:
-            best = min(found)
-            if best is none or best[0] == _NEVER:
-                break
-            i = found.index(best)
-            parts[i:i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = self.ranks.get((parts[i - 1], parts[i]), none)
-            if i < len(found):
-                found[i] = self.ranks.get((parts[i], parts[i + 1]), none)
-        return parts
+        parts, ranks, n = [self.ids[word[i:i + 1]] for i in range(len(word))], self.ranks, len(word)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # Heap entries are rank * n + place, which order like pairs and compare faster.
+        heap = [found[0] * n + i for i, pair in enumerate(zip(parts, parts[1:], strict=False)) if (found := ranks.get(pair))]
+        heapify(heap)
+        while heap:
+            rank, i = divmod(heappop(heap), n)
+            j = after[i]
+            found = ranks.get((parts[i], parts[j])) if j < n else None
+            if not found or found[0] != rank:  # a neighbour was merged meanwhile
+                continue
+            parts[i], parts[j], after[i] = found[1], -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+                if found := ranks.get((parts[i], parts[after[i]])):
+                    heappush(heap, found[0] * n + i)
+            if before[i] >= 0 and (found := ranks.get((parts[before[i]], parts[i]))):
+                heappush(heap, found[0] * n + before[i])
+        return [p for p in parts if p >= 0]
 
     def _learn(self, words: list[str]) -> None:
         data = [w.encode("utf-8", "replace") for w in words]

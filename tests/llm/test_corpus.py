@@ -44,6 +44,15 @@ def test_bpe_equals_the_library(docs):
         assert got[row.doc_id] == (len(ids), *digests)
 
 
+def test_bpe_of_very_long_words():
+    path = vocabulary("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder, library = bpe.ByteBpe(f.read()), Tokenizer.from_file(path)
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("中文字词典語é", k=60_000)), "ab" * 50_000, "".join(rng.choices("aeinrst", k=80_000)), "=-" * 40_000]
+    assert list(encoder.encode(texts)) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_exact_groups(docs):
     groups = {}
     for r in docs.collect():
