@@ -55,11 +55,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets reach the similarity."""
+    """The ``pairs`` (a, b, ...) whose full sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
             .withColumn("common", F.size(F.array_intersect("x", "y"))))
-    return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+    return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select(pairs.columns)
 
 
 def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -86,7 +86,7 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def connected(edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id that each endpoint of ``edges`` (a, b) can reach."""
-    both = materialize(edges.union(edges.select("b", "a")).distinct(), "links")
+    both = materialize(edges.union(edges.select("b", "a")), "links")
     labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("label")), "labels")
     while True:
         near = both.join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near"))
@@ -109,10 +109,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(_sets(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["id"]), "sets")
 
-    edges, labels = None, members.select("id", F.col("id").alias("label")).distinct()
+    labels = members.select("id", F.col("id").alias("label")).distinct()
     close = 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
     for turn in range(LEADER_ROUNDS + 1):
-        now = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        now = members.join(labels, "id")
         if turn < LEADER_ROUNDS:
             lead = now.groupBy("band", "key").agg(
                 F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id", F.lit(turn))).alias("l"),
@@ -123,9 +123,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             mixed = now.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             apart = now.join(mixed.select("band", "key"), ["band", "key"]).select("id", "n_shingles", "label").distinct()
             pairs = _rare_partners(apart, sets, percent).where(close)
-        found = _verified(pairs.select("a", F.col("id").alias("b")).distinct(), sets, percent)
-        edges = materialize(found if edges is None else edges.union(found), "edges")
-        labels = connected(edges)
+        distinct = pairs.select("a", F.col("id").alias("b"), "other", "label").distinct()
+        # Components met so far are the nodes of the next graph, which shrinks with every turn.
+        edges = materialize(_verified(distinct, sets, percent).select(F.col("other").alias("a"), F.col("label").alias("b")), "edges")
+        if edges.isEmpty():
+            continue
+        moved = connected(edges).select(F.col("id").alias("label"), F.col("label").alias("to"))
+        labels = materialize(labels.join(moved, "label", "left").select("id", F.coalesce("to", "label").alias("label")), "labels")
 
     groups = classes.select("set_hash", "n_shingles", "id").join(labels, "id", "left").select(
         "set_hash", "n_shingles", F.coalesce("label", "id").alias("component"))
