@@ -22,7 +22,7 @@ from fleetlens.llm.shingles import blocks, shingle_sets
 from fleetlens.llm.superminhash import band_keys, signatures
 from fleetlens.session import materialize
 
-BANDS, BAND_SLOTS, LEADER_ROUNDS = 26, 5, 3
+BANDS, BAND_SLOTS = 26, 5
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -111,11 +111,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     labels = members.select("id", F.col("id").alias("label")).distinct()
     close = 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
-    for turn in range(LEADER_ROUNDS + 1):
+    for against_leaders in (True, False):
         now = members.join(labels, "id")
-        if turn < LEADER_ROUNDS:
+        if against_leaders:
             lead = now.groupBy("band", "key").agg(
-                F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id", F.lit(turn))).alias("l"),
+                F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id")).alias("l"),
                 F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             other = lead.select("band", "key", F.col("l.id").alias("a"), F.col("l.n_shingles").alias("m"), F.col("l.label").alias("other"))
             pairs = now.join(other, ["band", "key"]).where((F.col("label") != F.col("other")) & close)
