@@ -3,10 +3,11 @@
 Texts with the same shingle set form one class, and only one row per class is
 compared.  Candidates share at least one of 26 bands of 5 slots, which misses a
 pair at similarity 0.8 with a probability of 5e-5.  Members of a bucket are
-first compared with one leader each, so a large group of copies costs a
-comparison per copy.  Members that are still in different components are then
-compared where they share a rare shingle, which every similar pair does.  Null, empty and blank texts have no shingles
-and are linked with nothing.
+first compared with one leader, so a large group of copies costs a comparison
+per copy.  Those outside a leader's component then meet up to 16 leaders of the
+bucket.  Members that are still in different components are compared where they
+share a rare shingle, which every similar pair does.  Null, empty and blank
+texts have no shingles and are linked with nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from fleetlens.llm.superminhash import band_keys, signatures
 from fleetlens.session import materialize
 
 BANDS, BAND_SLOTS = 26, 5
+LEADERS = (1, 16)  # of each bucket, turn by turn
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -111,12 +113,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     labels = members.select("id", F.col("id").alias("label")).distinct()
     close = 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
-    for against_leaders in (True, False):
+    for leaders in (*LEADERS, None):
         now = members.join(labels, "id")
-        if against_leaders:
-            lead = now.groupBy("band", "key").agg(
-                F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id")).alias("l"),
-                F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        if leaders:
+            lead = now.groupBy("band", "key", F.pmod(F.hash("id"), F.lit(leaders)).alias("part")).agg(
+                F.min_by(F.struct("id", "n_shingles", "label"), F.xxhash64("id")).alias("l"))
             other = lead.select("band", "key", F.col("l.id").alias("a"), F.col("l.n_shingles").alias("m"), F.col("l.label").alias("other"))
             pairs = now.join(other, ["band", "key"]).where((F.col("label") != F.col("other")) & close)
         else:  # whatever is still apart
