@@ -238,12 +238,11 @@ class Models:
 
     @cached_property
     def terminal_status(self) -> DataFrame:
-        t = self.terminals.groupBy(*ROUTE_KEY).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.first("source").alias("source"))
+        t = self.terminals.groupBy(*ROUTE_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
         g = self.gates.select(*ROUTE_KEY).join(t, ROUTE_KEY, "left")
         status = F.when(F.col("n_rows").isNull(), F.lit(NO_ROUTE)).otherwise(F.lit(OK))
         return g.select(F.lit("terminals").alias("model"), *ROUTE_KEY, status.alias("status"),
-                        F.col("source").alias("failed_at"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+                        F.when(F.col("n_rows").isNull(), F.lit("routes")).alias("failed_at"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
     # -- speed profile
 
