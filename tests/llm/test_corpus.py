@@ -120,6 +120,16 @@ def test_packing_keeps_every_token(docs):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 2048) + 1
 
 
+def test_packing_keeps_pieces_that_fit_with_no_other(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    table = spark.createDataFrame([(i, "the " * (1500 if i % 10 else 300)) for i in range(400)], "doc_id long, text string")
+    rows = packing.pack_documents(table, vocabulary("word_bpe_49k.json")).toPandas()
+    assert sorted(rows.doc_id) == list(range(400))
+    assert rows.groupby("sequence_id").length.sum().max() <= 2048
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]]
+
+
 def test_toxicity_on_held_out_documents(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.1"
     labels = spark.read.parquet(root + "/labels.parquet")
