@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "button"}
+# What these hold is no markup: it ends at the first closing tag of the same name.
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")}
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span strike strong"
               " sub sup time tt u var wbr br picture source".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -42,24 +44,33 @@ class Node:
         self.nodes, self.depth = 1, parent.depth + 1 if parent else 0
 
 
+def _tokens(html: str) -> Iterator[tuple[re.Match, str, int]]:
+    """Each tag or comment, its lower-case tag name and the place to go on from: behind the closing tag if the element holds no markup."""
+    at = 0
+    while m := _TOKEN.search(html, at):
+        tag, at = (m[2] or "").lower(), m.end()
+        if tag in _RAW_END and not m[1] and not m[3].endswith("/"):
+            close = _RAW_END[tag].search(html, at)
+            at = close.end() if close else len(html)
+        yield m, tag, at
+
+
 def parse(html: str) -> list[Node]:
     """The block elements in page order, parents first; a node's ``parts`` are texts and child nodes."""
     root = node = Node("html", set(), None)
     nodes, at, link, skip = [root], 0, 0, ""
-    for m in _TOKEN.finditer(html):
-        tag = (m[2] or "").lower()
+    for m, tag, end in _tokens(html):
         if skip:
-            if not (m[1] and tag == skip):
-                continue
-            skip, at = "", m.end()
+            if m[1] and tag == skip:
+                skip, at = "", end
             continue
         if m.start() > at:
             _add(node, html[at:m.start()], link)
-        at = m.end()
+        at = end
         if not tag:
             continue
         if tag in _HIDDEN:
-            skip = "" if m[1] or m[3].endswith("/") else tag
+            skip = "" if m[1] or m[3].endswith("/") or tag in _RAW_END else tag
         elif tag in _INLINE:
             link = (0 if m[1] else 1) if tag == "a" else link
             if tag == "br":

@@ -162,6 +162,14 @@ def test_main_text_of_unseen_layouts():
         assert main_text.kept_blocks(nodes, trees.log_odds(main_text.features(nodes))) == [b for b in every if b.startswith("@")]
 
 
+@pytest.mark.parametrize("hidden", [
+    "<script>for(i=0;i<n;i++){f()}</script>", "<script><!-- f()</script>", "<SCRIPT>s='<p title=\"'</SCRIPT >", "<style>/* <b */</style>",
+    "<template><script>if(a<b)f()</script>x</template>", "<title>a <b</title>", "<button>Go<i>!</i></button>"])
+def test_text_after_hidden_elements_stays(hidden):
+    nodes = main_text.parse(f"<p>Before</p>{hidden}<p>Article</p><script>g()</script><p>After</p>")
+    assert main_text.kept_blocks(nodes, np.ones(len(nodes))) == ["Before", "Article", "After"]
+
+
 def test_nearest_ranks_exactly_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(2)
     data = [list(map(float, v)) for v in np.vstack([rng.normal(size=(300, 8)), np.ones((30, 8))])]
