@@ -3,12 +3,15 @@
 Only documents carry labels.  Each sentence gets a probability from a linear
 model over its words and word beginnings, and a document is toxic if any
 sentence is: P = 1 - prod(1 - p).  Training descends on the documents' log
-loss, which locates the offending sentences by itself.  Null, empty and
-wordless texts have no sentence and score 0.
+loss, which locates the offending sentences by itself.  In scoring, a sentence
+counts by what it has above the probability of one without any learnt word, and
+a document by its worst passage, so length alone makes no text toxic.  Null,
+empty and wordless texts have no sentence and score 0.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -22,6 +25,7 @@ SIZE = 1 << 18  # weights
 TRAINING_ROWS = 6000  # labelled documents of each class that a model is fitted on, at most
 PREFIXES = (3, 4, 5, 6)
 CACHE_WORDS = 300_000
+PASSAGE = 50  # sentences in a row whose evidence adds up; most labelled documents have fewer
 LEAST_DEVIATION = 4.0  # standard deviations from the expected count of toxic documents
 _SENTENCE = re.compile(r"[.!?\n]+(?:\s|$)|\n")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -103,6 +107,7 @@ class Scorer:
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights, self.words = weights, {}
+        self.idle = self.sentence("")
 
     def sentence(self, text: str) -> float:
         words, total = self.words, float(self.weights[-1])
@@ -116,16 +121,18 @@ class Scorer:
         return 1 / (1 + np.exp(-min(30.0, max(-30.0, total))))
 
     def located(self, text: str) -> tuple[float, int, int]:
-        """(document probability, start and end of its worst sentence)."""
-        clean, worst, at = 1.0, -1.0, (0, 0)
+        """(probability of the worst passage, start and end of the worst sentence)."""
+        sums, worst, at = [0.0], -1.0, (0, 0)  # sums: of -log(1 - p) so far
         low = text.lower()
         low = low if len(low) == len(text) else text
         for a, b in sentences(low):
             p = self.sentence(low[a:b])
-            clean *= 1 - p
+            evidence = (p - self.idle) / (1 - self.idle)
+            sums.append(sums[-1] - math.log1p(-min(evidence, 1 - 1e-12)) if evidence > 0 else sums[-1])
             if p > worst:
                 worst, at = p, (a, b)
-        return 1 - clean, *at
+        most = max(b - a for a, b in zip([0.0] * PASSAGE + sums, sums, strict=False))
+        return -math.expm1(-most), *at
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

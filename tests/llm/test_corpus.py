@@ -138,6 +138,22 @@ def test_toxicity_on_held_out_documents(spark):
     assert rows[rows.toxic == 1].predicted.mean() > 0.85
 
 
+@pytest.mark.parametrize("count", [300, 1500, 10_000])
+def test_length_alone_makes_no_text_toxic(count):
+    weights = np.zeros(toxicity.SIZE + 1, dtype=np.float32)
+    weights[-1] = -6
+    for word, weight in (("=awful", 9), ("=odd", 2)):  # made-up weights: one word is toxic, one slightly suspicious
+        weights[zlib.crc32(word.encode()) % toxicity.SIZE] = weight
+    scorer, clean = toxicity.Scorer(weights), ["The sun is up. "] * count
+    assert scorer.located("".join(clean))[0] == 0
+    clean[::20] = ["An odd day. "] * len(clean[::20])
+    assert scorer.located("".join(clean))[0] < 0.5
+    clean[count // 2] = "You are awful. "
+    score, start, end = scorer.located("".join(clean))
+    assert score > 0.9
+    assert "".join(clean)[start:end] == "You are awful. "
+
+
 def test_role_repair_is_the_cheapest_and_survives_segments(spark):
     roles = ["user", "user", "assistant", "system", "", "assistant", "assistant", "user"] * 40
     turns = spark.createDataFrame([(c, i, r, f"t{i}") for c, n in ((1, 320), (2, 3), (None, 2)) for i, r in enumerate(roles[:n])],
