@@ -6,6 +6,8 @@ reads; all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.exact_duplicates import exact_duplicates
@@ -14,7 +16,7 @@ from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.secrets import redact_secrets
 from fleetlens.llm.toxicity import drop_toxic
-from fleetlens.session import materialize
+from fleetlens.session import materialize, numbered
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,12 +26,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only_kept(docs, exact_duplicates(docs))
+    return _only_kept(docs, exact_duplicates)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only_kept(docs, near_duplicates(docs))
+    return _only_kept(docs, near_duplicates)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +44,10 @@ def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
-def _only_kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    dropped = materialize(groups.where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+def _only_kept(docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rows = numbered(docs)
+    dropped = materialize(group(rows).where("not kept").select("row_id"), "dropped")
+    return rows.join(dropped.hint("shuffle_hash"), "row_id", "left_anti").select(docs.columns)
 
 
 STAGES = [("toxicity", toxicity), ("exact copies", exact_copies), ("near copies", near_copies), ("secrets", secrets), ("packing", packing)]

@@ -3,7 +3,8 @@
 Most documents are unique.  Only 64-bit keys are shuffled to the filters, which
 hold 16 bits a key; documents whose key was met before are then grouped by
 their full digest.  A filter miss is certain, so no duplicate is lost.  Null
-texts count as empty, and empty texts equal each other.
+texts count as empty, and empty texts equal each other.  Rows are told apart by
+a row_id, so one row of each group is kept even if doc_ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -95,17 +96,19 @@ def _combined(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256."""
+    """One row per document: doc_id, keep_id, group_size, kept, text_sha256, and row_id if ``docs`` has it."""
+    if "row_id" not in docs.columns:
+        return exact_duplicates(docs.withColumn("row_id", F.monotonically_increasing_id())).drop("row_id")
     text = F.coalesce("text", F.lit(""))
     digest = F.sha2(F.translate(text, " \t\n\x0b\f\r", ""), 256)
-    prints = materialize(docs.select("doc_id", F.length(text).alias("size"), digest.alias("text_sha256"))
+    prints = materialize(docs.select("row_id", "doc_id", F.length(text).alias("size"), digest.alias("text_sha256"))
                          .withColumn("key", F.xxhash64("text_sha256")), "digests")
     keys = prints.select("key").mapInPandas(_combined, "key long, n long").repartition("key")
     repeated = keys.mapInPandas(_met_before, "key long").distinct()
-    best = F.max_by("doc_id", F.struct("size", -F.col("doc_id")))
+    best = F.max_by(F.struct("doc_id", "row_id"), F.struct("size", -F.col("doc_id"), -F.col("row_id")))
     groups = prints.join(repeated, "key", "left_semi").groupBy("text_sha256").agg(
         best.alias("keep"), F.count("*").alias("n"))
-    keep = F.coalesce("keep", "doc_id")
+    single = F.col("n").isNull()
     return prints.join(groups, "text_sha256", "left").select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("n", F.lit(1)).alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"), "text_sha256")
+        "doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"), F.coalesce("n", F.lit(1)).alias("group_size"),
+        (single | (F.col("keep.row_id") == F.col("row_id"))).alias("kept"), "text_sha256", "row_id")

@@ -7,7 +7,8 @@ first compared with one leader, so a large group of copies costs a comparison
 per copy.  Those outside a leader's component then meet up to 16 leaders of the
 bucket.  Members that are still in different components are compared where they
 share a rare shingle, which every similar pair does.  Null, empty and blank
-texts have no shingles and are linked with nothing.
+texts have no shingles and are linked with nothing.  Rows are told apart by a
+row_id, so one row of each group is kept even if doc_ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import blocks, shingle_sets
 from fleetlens.llm.superminhash import band_keys, signatures
-from fleetlens.session import materialize
+from fleetlens.session import materialize, numbered
 
 BANDS, BAND_SLOTS = 26, 5
 LEADERS = (1, 16)  # of each bucket, turn by turn
@@ -39,11 +40,11 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                 keys = band_keys(signatures(grams, bounds, BANDS * BAND_SLOTS), BANDS)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams * grams | np.uint64(1), dtype=np.uint64)))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, len(texts)), pa.array(np.diff(bounds), pa.int64()),
+                    *(batch.column(k).slice(start, len(texts)) for k in (0, 2)), pa.array(np.diff(bounds), pa.int64()),
                     pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)),
-                    _lists(keys.reshape(-1), np.arange(len(texts) + 1) * BANDS)], ["doc_id", "n_shingles", "set_hash", "bands"])
+                    _lists(keys.reshape(-1), np.arange(len(texts) + 1) * BANDS)], ["row_id", "doc_id", "n_shingles", "set_hash", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_hash long, bands array<long>")
+    return docs.select("row_id", "text", "doc_id").mapInArrow(run, "row_id long, doc_id long, n_shingles long, set_hash long, bands array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -53,7 +54,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), _lists(*shingle_sets(texts, words))], ["id", "grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, grams array<long>")
+    return docs.select("row_id", "text").mapInArrow(run, "id long, grams array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -101,15 +102,18 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id), kept."""
+    """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id), kept, and row_id if ``docs`` has it."""
+    if "row_id" not in docs.columns:
+        return near_duplicates(numbered(docs.select("doc_id", "text")), words, percent).drop("row_id")
     sketch = materialize(_sketch(docs, words), "sketch")
     classes = sketch.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        F.min("row_id").alias("id"), F.first("bands").alias("bands"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_id")).alias("first"))
     slots = classes.select("id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = slots.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = materialize(slots.join(shared, ["band", "key"]), "buckets")
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(_sets(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["id"]), "sets")
+    wanted = members.select(F.col("id").alias("row_id")).distinct()
+    sets = materialize(_sets(docs.join(wanted, "row_id", "left_semi"), words), "sets")
 
     labels = members.select("id", F.col("id").alias("label")).distinct()
     close = 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
@@ -132,8 +136,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         moved = connected(edges).select(F.col("id").alias("label"), F.col("label").alias("to"))
         labels = materialize(labels.join(moved, "label", "left").select("id", F.coalesce("to", "label").alias("label")), "labels")
 
-    groups = classes.select("set_hash", "n_shingles", "id").join(labels, "id", "left").select(
-        "set_hash", "n_shingles", F.coalesce("label", "id").alias("component"))
-    return sketch.select("doc_id", "n_shingles", "set_hash").join(groups, ["set_hash", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-        (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
+    parts = classes.select("set_hash", "n_shingles", "first", "id").join(labels, "id", "left").withColumn("component", F.coalesce("label", "id"))
+    keep = parts.groupBy("component").agg(F.min("first").alias("keep"))
+    groups = parts.join(keep, "component").select("set_hash", "n_shingles", "keep")
+    alone = F.col("keep").isNull()
+    return sketch.drop("bands").join(groups, ["set_hash", "n_shingles"], "left").select(
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("component_id"),
+        (alone | (F.col("keep.row_id") == F.col("row_id"))).alias("kept"), "row_id")

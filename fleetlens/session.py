@@ -89,6 +89,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` in a written table, with a ``row_id`` that tells equal rows apart."""
+    return materialize(df.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is at most ``max_rows``, else ``df`` as it is.
 

@@ -87,6 +87,16 @@ def test_near_groups_equal_all_pairs(docs):
     assert by_id(near_duplicates.near_duplicates(docs, 4), "n_shingles", "component_id") == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    words = [" ".join(random.Random(i).choices("abcdefghijklmnopqrst", k=60)) for i in range(4)]
+    rows = [(1, words[0]), (1, words[0]), (2, words[1]), (2, words[2]), (None, words[3]), (None, words[3]), (None, words[1])]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], FORM)
+    want = sorted([(1, words[0]), (2, words[1]), (2, words[2]), (0, words[3])])
+    for stage, group in ((corpus_pipeline.exact_copies, exact_duplicates.exact_duplicates), (corpus_pipeline.near_copies, near_duplicates.near_duplicates)):
+        assert sorted((r.doc_id or 0, r.text) for r in stage(spark, table, "").collect()) == want
+        assert group(table).where("kept").count() == 4
+
+
 def test_secrets_are_scanned_once_and_masked(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     first = by_id(secrets.scan_secrets(docs, ledger), "spans")
