@@ -3,7 +3,7 @@
 A blob is a distinct text, addressed by its SHA-256 digest, and every document
 is a path to one.  The ledger records which rule version has scanned which
 blob, so a later call scans only new pairs; findings are joined back to every
-path.  Null texts count as empty.  Offsets are code points, ends exclusive.
+path by the digest, as doc_ids may repeat or be null.  Null texts count as empty.  Offsets are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize, scratch_path
+from fleetlens.session import scratch_path
 
 RULES_VERSION = 1
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -27,7 +27,7 @@ RULES = (
     ("token", re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,}", re.A), 0, 1),
     ("key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"), 0, 1),
 )
-_SPAN = "kind string, start int, end int"
+_SPANS = "array<struct<kind:string, start:int, end:int>>"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -44,21 +44,28 @@ def _scan(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"blob": frame["blob"], "version": RULES_VERSION, "spans": spans})
 
 
-def scan_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
-    """(doc_id, spans) for every document; ``ledger`` is the ledger's folder, a new one by default."""
+def _with_blob(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _findings(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """(blob, spans) of every blob with a secret, after a scan of the texts that the ledger does not know."""
     spark = docs.sparkSession
-    form = f"blob string, version int, spans array<struct<{_SPAN.replace(' string', ':string').replace(' int', ':int')}>>"
     path = ledger or scratch_path(spark, "secret-ledger")
+    form = f"blob string, version int, spans {_SPANS}"
     spark.createDataFrame([], form).write.mode("append").parquet(path)
     known = spark.read.schema(form).parquet(path).where(F.col("version") == RULES_VERSION)
-    text = F.coalesce("text", F.lit(""))
-    paths = materialize(docs.select("doc_id", F.sha2(text, 256).alias("blob")), "paths")
-    unseen = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(known.select("blob"), "blob", "left_anti")
-    blobs = docs.select("doc_id", text.alias("text")).join(unseen.hint("shuffle_hash"), "doc_id").select("blob", "text")
-    blobs.mapInPandas(_scan, form).write.mode("append").parquet(path)
+    blobs = _with_blob(docs.select("text")).dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
+    blobs.select("blob", "text").mapInPandas(_scan, form).write.mode("append").parquet(path)
     findings = spark.read.schema(form).parquet(path).where((F.col("version") == RULES_VERSION) & (F.size("spans") > 0))
-    found = findings.dropDuplicates(["blob"]).select("blob", "spans")
-    return paths.join(found, "blob", "left").select("doc_id", F.coalesce("spans", F.from_json(F.lit("[]"), f"array<struct<{_SPAN}>>".replace(" string", ":string").replace(" int", ":int"))).alias("spans"))
+    return findings.dropDuplicates(["blob"]).select("blob", "spans")
+
+
+def scan_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """(doc_id, spans) for every document; ``ledger`` is the ledger's folder, a new one by default."""
+    found = _findings(docs, ledger)
+    return _with_blob(docs).select("doc_id", "blob").join(found, "blob", "left").select(
+        "doc_id", F.coalesce("spans", F.from_json(F.lit("[]"), _SPANS)).alias("spans"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -88,7 +95,6 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             out.append("".join(parts) + text[at:])
         return pd.Series(out, dtype=object)
 
-    found = scan_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    both = docs.join(found.hint("shuffle_hash"), "doc_id", "left")
+    both = _with_blob(docs).join(_findings(docs).hint("shuffle_hash"), "blob", "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.coalesce("text", F.lit("")), F.coalesce("spans", F.array())))
     return both.withColumn("text", text).withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)

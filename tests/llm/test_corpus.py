@@ -109,6 +109,15 @@ def test_secrets_are_scanned_once_and_masked(spark, docs, tmp_path):
     assert masked == ("x [secret] [secret] [secret]", 28)
 
 
+def test_secrets_are_found_where_ids_repeat_or_are_null(spark):
+    # Made-up credentials.
+    texts = [(None, "password: hunter2hunter2"), (7, "x AKIA" + "A1" * 8), (7, "no secret here"), (7, "api_key=abcdefgh1234 z")]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts], FORM)
+    assert sorted((r.doc_id or 0, len(r.spans)) for r in secrets.scan_secrets(table).collect()) == [(0, 1), (7, 0), (7, 1), (7, 1)]
+    masked = sorted((r.text, r.n_chars) for r in secrets.redact_secrets(table).collect())
+    assert masked == [("[secret]", 8), ("[secret] z", 10), ("no secret here", 14), ("x [secret]", 10)]
+
+
 def test_license_phrases_and_templates():
     assert licenses.scan("x Licensed under CC-BY 4.0, cc by")[:6] == (9, 2, 3, 7, "cc-by", "cc-by")
     assert licenses.scan("licensed under the Apache License, Version 2.0")[5] == "apache-2.0"
