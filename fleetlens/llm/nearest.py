@@ -3,9 +3,12 @@
 Each half of a vector is quantised on its own, and a pair of centroids is a
 cell.  A query visits cells by falling summed inner product of the halves, with
 a heap, until they hold enough entries, and every entry of those cells is
-ranked by its exact inner product.  Small cells are stored together in regions
-and crowded ones are split into blocks, so a query is sent once to each region
-and a very common vector spreads over many tasks.  Vectors that are null, zero or
+ranked by its exact inner product.  Copies of a vector count as one entry and a
+crowded cell as one block, so they don't use up what a query may visit.  Small
+cells are stored together in regions and crowded ones are split into blocks, so
+a query is sent once to each region and a very common vector spreads over many
+tasks.  Many queries are dealt into parts that meet each block on their own.
+Vectors that are null, zero or
 hold null or non-finite components take no part.
 """
 
@@ -25,6 +28,7 @@ CENTROIDS = 64  # for each half
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on, at most
 SHARE, ENTRIES = 0.5, 8_000  # a query's cells hold this share of all entries together, and at least so many
 BLOCK_ROWS = 4_000
+QUERY_ROWS = 4_000  # queries that meet a block in one task, about
 
 
 def _centroids(x: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -82,19 +86,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
                 yield frame.assign(cell=_nearest(x[:, :half], books[0]) * width + _nearest(x[:, half:], books[1]))
 
     index = materialize(rows.mapInPandas(place, form + ", cell int"), "vector-index")
-    sizes = index.groupBy("cell").count().toPandas()  # one row a cell, bounded by the squared number of centroids
-    counts = np.zeros(len(books[0]) * width, dtype=np.int64)
-    counts[sizes["cell"]] = sizes["count"]
+    sizes = (index.groupBy("cell", F.xxhash64("embedding").alias("vector")).count().groupBy("cell")
+             .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct")).toPandas())  # one row a cell, bounded by the squared number of centroids
+    counts, weights = np.zeros((2, len(books[0]) * width), dtype=np.int64)
+    counts[sizes["cell"]], weights[sizes["cell"]] = sizes["rows"], np.minimum(sizes["distinct"], BLOCK_ROWS)
     entries = max(ENTRIES, int(share * counts.sum()))
     region = np.cumsum(counts) // BLOCK_ROWS * 2 + (counts > BLOCK_ROWS)  # a crowded cell has a region of its own
     blocks = np.maximum(1, -(-counts // BLOCK_ROWS))
+    parts = max(1, -(-asked.count() // QUERY_ROWS))
 
     def probe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), 500):
                 part = frame.iloc[start:start + 500]
                 x = np.vstack(part["embedding"])
-                cells = [visit(a, b, counts, entries) for a, b in zip(x[:, :half] @ books[0].T, x[:, half:] @ books[1].T, strict=True)]
+                cells = [visit(a, b, weights, entries) for a, b in zip(x[:, :half] @ books[0].T, x[:, half:] @ books[1].T, strict=True)]
                 at = []
                 for i, own in enumerate(cells):
                     own = np.array(own)
@@ -122,7 +128,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     layout = vectors.sparkSession.createDataFrame(
         pd.DataFrame({"cell": np.arange(len(counts)), "region": region, "several": blocks})[counts > 0], "cell int, region long, several long")
     stored = index.join(F.broadcast(layout), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "several").cast("int")).drop("several")
-    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>")
-    best = probes.groupBy("region", "block").cogroup(stored.groupBy("region", "block")).applyInPandas(rank, result)
+    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    best = probes.groupBy("region", "block", "part").cogroup(stored.groupBy("region", "block", "part")).applyInPandas(rank, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

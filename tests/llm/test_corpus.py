@@ -219,6 +219,20 @@ def test_nearest_ranks_exactly_and_skips_unusable_vectors(spark):
     assert rows.query_id.nunique() == 17
 
 
+def test_nearest_finds_neighbours_beside_a_very_common_vector(spark, monkeypatch):
+    for name, value in (("ENTRIES", 1), ("BLOCK_ROWS", 200), ("QUERY_ROWS", 50)):
+        monkeypatch.setattr(nearest, name, value, raising=False)
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(size=(2000, 32)) + 0.5, np.full((1000, 32), 0.8)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = nearest.nearest(table, table.where("vec_id % 20 = 0 and vec_id < 2000"), 10).toPandas()
+    score = x[:2000:20] @ x.T
+    score[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    least = dict(zip(range(0, 2000, 20), np.sort(score)[:, -10], strict=True))
+    assert rows.groupby("query_id").size().tolist() == [10] * 100
+    assert (rows.score >= rows.query_id.map(least) - 1e-9).mean() > 0.98
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not exact_duplicates.exact_duplicates(none).count()
