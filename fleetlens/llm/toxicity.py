@@ -87,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.nda
     data = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
     def train(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat([*frames, pd.DataFrame({"text": [], "toxic": []})])
+        frame = pd.concat([*frames, pd.DataFrame({"text": [], "toxic": []})]).sort_values(["text", "toxic"])  # a shuffle has no order
         texts = frame["text"].tolist()
         if not any(_WORD.search(t) for t in texts):
             yield pd.DataFrame({"i": [SIZE], "w": [-5.0]})
@@ -96,7 +96,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.nda
         at = np.flatnonzero(np.abs(weights) > 1e-4)
         yield pd.DataFrame({"i": at, "w": weights[at]})
 
-    model = data.coalesce(1).mapInPandas(train, "i int, w double").toPandas()
+    model = data.repartition(1).mapInPandas(train, "i int, w double").toPandas()
     weights = np.zeros(SIZE + 1)
     weights[model["i"]] = model["w"]
     return weights.astype(np.float32)

@@ -10,6 +10,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -157,6 +159,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert rows[rows.toxic == 1].predicted.mean() > 0.85
 
 
+def test_labelled_texts_are_read_by_many_tasks(spark, tmp_path):
+    @F.udf("string")
+    def text(i):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return f"Text {i}."
+
+    ids = spark.range(0, 40, 1, 4)
+    toxicity.fit(ids.select(F.col("id").alias("doc_id"), text("id").alias("text")), ids.selectExpr("id doc_id", "int(id % 2) toxic"))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 @pytest.mark.parametrize("count", [300, 1500, 10_000])
 def test_length_alone_makes_no_text_toxic(count):
     weights = np.zeros(toxicity.SIZE + 1, dtype=np.float32)
