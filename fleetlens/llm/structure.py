@@ -140,7 +140,8 @@ def learn_rules(segments: DataFrame) -> Rules:
                 for symbols, n in Counter(frame["symbols"]).items():
                     for a, b in pairwise(compress(symbols, known)):
                         pairs[a + b] += n
-            yield pd.DataFrame({"pair": list(pairs.keys()), "n": list(pairs.values())})
+            if pairs:
+                yield pd.DataFrame({"pair": list(pairs.keys()), "n": list(pairs.values())})
 
         counted = segments.select("symbols").mapInPandas(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
         frequent = counted.where("n > 1").orderBy(F.desc("n"), "pair").limit(RULES).collect()
@@ -243,7 +244,8 @@ def _segments(marked: DataFrame, size: int) -> DataFrame:
                     out.append((some["conv"].iloc[0], some["part"].iloc[0], no, "".join(some["symbols"]), illegal, initials[0] + initials[-1],
                                 spoken["role"].tolist(), spoken["text"].tolist()))
                     no += 1
-            yield pd.DataFrame(out, columns=["conv", "part", "no", "symbols", "illegal", "ends", "roles", "texts"])
+            if out:
+                yield pd.DataFrame(out, columns=["conv", "part", "no", "symbols", "illegal", "ends", "roles", "texts"])
 
     return rows.mapInPandas(cut, "conv string, part int, no int, symbols string, illegal long, ends string, roles array<string>, texts array<string>")
 
@@ -317,7 +319,8 @@ def repair_structure(turns: DataFrame, ids: DataFrame | None = None, segment: in
                     current.repair(symbols, roles, texts)
                 else:
                     current.plan(grammar.transfer(symbols), illegal, ends)
-            yield pd.DataFrame(done, columns=["conv", "illegal", "cost", "audit", "repaired_sha256"])
+            if done:
+                yield pd.DataFrame(done, columns=["conv", "illegal", "cost", "audit", "repaired_sha256"])
         if current is not None:
             yield pd.DataFrame([current.result(now)], columns=["conv", "illegal", "cost", "audit", "repaired_sha256"])
 
