@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ PREFIXES = (3, 4, 5, 6)
 CACHE_WORDS = 300_000
 PASSAGE = 50  # sentences in a row whose evidence adds up; most labelled documents have fewer
 LEAST_DEVIATION = 4.0  # standard deviations from the expected count of toxic documents
-_SENTENCE = re.compile(r"[.!?\n]+(?:\s|$)|\n")
+_SENTENCE = re.compile(r"(?<![.!?\n])[.!?\n]+(?:\s|$)|\n")  # never starts within a run of marks, so long runs are read once
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -42,25 +43,44 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts, cuts[1:], strict=False) if _WORD.search(text, a, b)]
 
 
+def _telling(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """Which features may carry weight: those whose share of toxic documents is far from chance; rare ones would be learnt by heart."""
+    among, toxic, known = np.zeros(SIZE), np.zeros(SIZE), {}
+    for text, label in zip(texts, labels, strict=True):
+        distinct: set[int] = set()
+        for w in set(_WORD.findall(text.lower())):
+            if w not in known:
+                if len(known) > CACHE_WORDS:
+                    known.clear()
+                known[w] = _features(w)
+            distinct.update(known[w])
+        at = np.fromiter(distinct, np.int32)
+        among[at] += 1
+        toxic[at] += label
+    expected = among * labels.mean()
+    return (toxic - expected) ** 2 > LEAST_DEVIATION**2 * (expected + 0.5)
+
+
 def _log_loss_weights(texts: list[str], labels: np.ndarray, epochs: int = 60, decay: float = 1e-2) -> np.ndarray:
-    """Weights and, last, the intercept, by AdaGrad on the noisy-or loss."""
-    index, sentence, owner, n, known = [], [], [], 0, {}
+    """Weights and, last, the intercept, by AdaGrad on the noisy-or loss.
+
+    The texts are read twice, so that only features that may carry weight are held for each sentence.
+    """
+    telling, known = _telling(texts, labels), {}
+    flat, row, owner = array("i"), array("i"), array("i")
     for i, text in enumerate(texts):
         for a, b in sentences(text):
-            distinct = set()
-            for w in _WORD.findall(text[a:b].lower()):
-                distinct.update(known.get(w) or known.setdefault(w, _features(w)))
-            index.append(np.fromiter(distinct, np.int32))
-            sentence.append(len(distinct))
+            distinct: set[int] = set()
+            for w in set(_WORD.findall(text[a:b].lower())):
+                if w not in known:
+                    if len(known) > CACHE_WORDS:
+                        known.clear()
+                    known[w] = tuple(f for f in _features(w) if telling[f])
+                distinct.update(known[w])
+            flat.extend(distinct)
+            row.extend([len(owner)] * len(distinct))
             owner.append(i)
-            n += 1
-    flat, row, owner = np.concatenate(index), np.repeat(np.arange(n), sentence), np.array(owner)
-    # Only features whose share of toxic documents is far from chance may carry weight; rare ones would be learnt by heart.
-    pairs = np.unique(owner[row] * SIZE + flat)
-    among, toxic = np.bincount(pairs % SIZE, minlength=SIZE), np.bincount(pairs % SIZE, labels[pairs // SIZE], minlength=SIZE)
-    expected = among * labels.mean()
-    keep = ((toxic - expected) ** 2 > LEAST_DEVIATION**2 * (expected + 0.5))[flat]
-    flat, row = flat[keep], row[keep]
+    n, flat, row, owner = len(owner), *(np.array(x, np.int32) for x in (flat, row, owner))
     weights, bias, squares, bias_square = np.zeros(SIZE), -5.0, np.full(SIZE, 1e-3), 1e-3
     for _ in range(epochs):
         z = np.bincount(row, weights[flat], minlength=n) + bias
