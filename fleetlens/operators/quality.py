@@ -18,13 +18,14 @@ def classify_discards(raw: DataFrame, allowlist: DataFrame, p: Params = DEFAULT)
     return feed.with_reason(typed, allowlist, p).select("archive", "member", "pos", "reason")
 
 
-def discard_report(raw: DataFrame, members: DataFrame, allowlist: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """Per archive: inserted pings, rejected records by reason, bad members by kind."""
-    records = feed.judged_records(raw, members, allowlist, p)
+def discard_counts(records: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per archive: inserted pings, rejected records by reason, bad members by kind.
+
+    ``records`` has archive and reason, ``audit`` archive and status.
+    """
     by_record = records.groupBy("archive", F.coalesce("reason", F.lit("inserted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    audit = feed.member_audit(members, raw)
     by_member = (
         audit.where(F.col("status").isin(feed.BAD_MEMBER_STATUSES))
         .groupBy("archive", F.col("status").alias("outcome"))
@@ -33,6 +34,11 @@ def discard_report(raw: DataFrame, members: DataFrame, allowlist: DataFrame, p:
     return by_record.unionByName(by_member).where(F.col("n") > 0)
 
 
+def discard_report(raw: DataFrame, members: DataFrame, allowlist: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """``discard_counts`` of all records and members of the feed."""
+    return discard_counts(feed.judged_records(raw, members, allowlist, p), feed.member_audit(members, raw))
+
+
 def load_summary(pings: DataFrame) -> DataFrame:
     """Rows per archive plus a total row (archive null)."""
     per = pings.groupBy("archive").agg(F.count(F.lit(1)).alias("n"))

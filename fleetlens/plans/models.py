@@ -28,7 +28,7 @@ from fleetlens.functions import clock, geo
 from fleetlens.operators import asof, density, evaluate, predict, snap, speed, terminals, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
-from fleetlens.schemas import PING_COLUMNS
+from fleetlens.plans.loading import append_new_archives
 from fleetlens.session import broadcast_if_small, materialize, scratch_path
 
 ROUTE_KEY = ["line_id", "direction"]
@@ -101,28 +101,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     return t.withColumns({"line_id": F.col("line_id").cast("string"), "direction": F.col("direction").cast("int")})
 
 
-def append_new_archives(pings: DataFrame, path: str) -> DataFrame:
-    """Append the pings of archives the table at ``path`` does not hold yet; one write.
-
-    Returns rows appended per candidate archive (0 for skipped archives).
-    The appended rows are checkpointed before the write, so the counts
-    reported are exactly the rows written.
-    """
-    spark = pings.sparkSession
-    candidates = pings.select("archive").distinct()
-    if table_exists(spark, path):
-        loaded = spark.read.parquet(path).select("archive").distinct()
-        new = pings.join(loaded, "archive", "left_anti")
-    else:
-        new = pings
-    new = materialize(new.select(*PING_COLUMNS))
-    counts = new.groupBy("archive").agg(F.count(F.lit(1)).alias("n_appended"))
-    report = materialize(candidates.join(counts, "archive", "left").select(
-        "archive", F.coalesce(F.col("n_appended"), F.lit(0)).cast("bigint").alias("n_appended")))
-    new.write.mode("append").parquet(path)
-    return report
-
-
 # -- learned models -------------------------------------------------------------------------
 
 class Models:

@@ -9,19 +9,27 @@ is narrow or a small aggregate, so ingest never shuffles the pings.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, Params
 from fleetlens.functions import text
 from fleetlens.schemas import FEED_FIELDS, PING_COLUMNS
-
-# Member statuses and record rejection reasons, as reported to operators.
-STATUS_SKIPPED = "skipped"
-STATUS_EMPTY = "vazio"
-STATUS_INVALID = "json_invalido"
-STATUS_NOT_ARRAY = "formato_inesperado"
-STATUS_OK = "ok"
+from fleetlens.sources.members import (
+    RECORDS_DDL,
+    STATUS_EMPTY,
+    STATUS_INVALID,
+    STATUS_NOT_ARRAY,
+    STATUS_OK,
+    STATUS_SKIPPED,
+    read_member,
+    record_frames,
+)
+
+# Record rejection reasons, as reported to operators.
 BAD_MEMBER_STATUSES = [STATUS_EMPTY, STATUS_INVALID, STATUS_NOT_ARRAY]
 
 REASON_PARSE = "parse_error"
@@ -30,28 +38,22 @@ REASON_LINE = "linha_nao_alvo"
 REASON_SPEED = "velocidade_invalida"
 REASONS = [REASON_PARSE, REASON_BBOX, REASON_LINE, REASON_SPEED]
 
-# Basename prefixes of members that are not ping files (query, training and
-# answer files, and resource forks).
-SKIPPED_PREFIXES = ["treino-", "teste-", "resposta-", "._"]
+# Paths of members that are not ping files: query, training and answer files, and resource forks.
+NOT_FEED = r"__MACOSX|(^|/)(treino-|teste-|resposta-|\._)[^/]*$"
 
 
 def skipped_by_name(member: Column) -> Column:
     """True for members that are not ping files, judged by their path alone."""
-    base = F.substring_index(member, "/", -1)
-    by_prefix = F.lit(False)
-    for p in SKIPPED_PREFIXES:
-        by_prefix = by_prefix | base.startswith(p)
-    return (~member.endswith(".json")) | member.contains("__MACOSX") | by_prefix
-
+    return ~member.endswith(".json") | member.rlike(NOT_FEED)
 
-def whole_json(body: Column) -> Column:
-    """The text as a JSON value, or null unless the whole text is exactly one value.
 
-    The JSON reader ignores what follows a complete value, so the text is read
-    as the content of an array, which must then have one element.
-    """
-    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.try_parse_json(body).isNotNull() & (F.size(inside) == 1), F.get(inside, 0))
+def _judged(bodies: pd.Series) -> pd.DataFrame:
+    """Status and counts of each member text; a null text stays null."""
+    rows = []
+    for body in bodies:
+        status, records = (None, []) if body is None else read_member(body)
+        rows.append((status, len(records), sum(r is None for r in records)))
+    return pd.DataFrame(rows, columns=["status", "n_records", "n_non_object"])
 
 
 def member_audit(members: DataFrame, raw: DataFrame) -> DataFrame:
@@ -64,32 +66,13 @@ def member_audit(members: DataFrame, raw: DataFrame) -> DataFrame:
     """
     counts = raw.groupBy("archive", "member").agg(F.count(F.lit(1)).alias("n_flat"))
     m = members.join(counts, ["archive", "member"], "left")
-    body = F.col("body")
-    parsed = whole_json(body)
-    kind = F.schema_of_variant(parsed)
-    is_array = kind.startswith("ARRAY")
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    n_elem = F.size(elements).cast("bigint")
-    n_non_obj = F.size(
-        F.filter(elements, lambda e: ~F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    ).cast("bigint")
-    status = (
-        F.when(skipped_by_name(F.col("member")), F.lit(STATUS_SKIPPED))
-        .when(body.isNull(), F.lit(STATUS_OK))
-        .when(body.rlike(r"^[ \t\n\r\f\x{0b}]*$"), F.lit(STATUS_EMPTY))
-        .when(parsed.isNull(), F.lit(STATUS_INVALID))
-        .when(~is_array, F.lit(STATUS_NOT_ARRAY))
-        .otherwise(F.lit(STATUS_OK))
-    )
-    return m.select(
-        "archive",
-        "member",
-        status.alias("status"),
-        F.when(status != STATUS_OK, F.lit(0).cast("bigint"))
-        .when(body.isNull(), F.coalesce(F.col("n_flat"), F.lit(0)).cast("bigint"))
-        .otherwise(n_elem).alias("n_records"),
-        F.when((status == STATUS_OK) & body.isNotNull(), n_non_obj).otherwise(F.lit(0).cast("bigint")).alias("n_non_object"),
-    )
+    judged = m.select("archive", "member", F.coalesce("n_flat", F.lit(0)).alias("n_flat"), skipped_by_name(F.col("member")).alias("skipped"),
+                      F.col("body").isNull().alias("flat"), F.pandas_udf(_judged, "status string, n_records long, n_non_object long")("body").alias("judged"))
+    status = (F.when(F.col("skipped"), STATUS_SKIPPED).when(F.col("flat"), STATUS_OK).otherwise(F.col("judged.status")))
+    none = F.lit(0).cast("bigint")
+    return judged.select("archive", "member", status.alias("status"),
+                         F.when(F.col("skipped"), none).when(F.col("flat"), F.col("n_flat")).otherwise(F.col("judged.n_records")).alias("n_records"),
+                         F.when(F.col("skipped") | F.col("flat"), none).otherwise(F.col("judged.n_non_object")).alias("n_non_object"))
 
 
 def body_records(members: DataFrame) -> DataFrame:
@@ -98,25 +81,13 @@ def body_records(members: DataFrame) -> DataFrame:
     Object fields are read as text.  ``is_object`` is false for an element
     that is not a JSON object; such a record is rejected as a parse error.
     """
-    body = F.col("body")
-    parsed = whole_json(body)
-    ok = (
-        body.isNotNull()
-        & ~skipped_by_name(F.col("member"))
-        & F.schema_of_variant(parsed).startswith("ARRAY")
-    )
-    exploded = members.where(ok).select(
-        "archive", "member",
-        F.posexplode(F.try_variant_get(parsed, "$", "array<variant>")).alias("pos", "elem"),
-    )
-    elem = F.col("elem")
-    is_obj = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT"), F.lit(False))
-    fields = {f: F.when(is_obj, F.try_variant_get(elem, f"$.{f}", "string")) for f in FEED_FIELDS}
-    return exploded.select(
-        "archive", "member", F.col("pos").cast("int").alias("pos"),
-        *[c.alias(n) for n, c in fields.items()],
-        is_obj.alias("is_object"),
-    )
+    def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for archive, member, body in frame.itertuples(index=False):
+                yield from record_frames(archive, member, read_member(body)[1])
+
+    texts = members.where(F.col("body").isNotNull() & ~skipped_by_name(F.col("member"))).select("archive", "member", "body")
+    return texts.mapInPandas(read, RECORDS_DDL)
 
 
 def feed_records(raw: DataFrame, members: DataFrame) -> DataFrame:

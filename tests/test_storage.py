@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fleetlens.plans import models
+from fleetlens.plans import loading, models
 from fleetlens.schemas import PINGS_DDL
 
 
@@ -35,13 +35,15 @@ def test_rebuild_replaces_only_rebuilt_routes(spark):
 def test_append_skips_archives_already_loaded(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="pings-"), "pings")
     t = dt.datetime(2031, 3, 4, 13, 0)
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")  # some stores write no marker
 
     def pings(archives):
         rows = [(a, "m.json", i, "V1", "483", -22.9, -43.2, t, None, 10) for a in archives for i in range(2)]
         return spark.createDataFrame(rows, PINGS_DDL)
 
-    r1 = {r.archive: r.n_appended for r in models.append_new_archives(pings(["a.zip"]), path).collect()}
-    r2 = {r.archive: r.n_appended for r in models.append_new_archives(pings(["a.zip", "b.zip"]), path).collect()}
-    r3 = {r.archive: r.n_appended for r in models.append_new_archives(pings(["a.zip", "b.zip"]), path).collect()}
+    r1 = {r.archive: r.n_appended for r in loading.append_new_archives(pings(["a.zip"]), path).collect()}
+    r2 = {r.archive: r.n_appended for r in loading.append_new_archives(pings(["a.zip", "b.zip"]), path).collect()}
+    r3 = {r.archive: r.n_appended for r in loading.append_new_archives(pings(["a.zip", "b.zip"]), path).collect()}
+    spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert (r1, r2, r3) == ({"a.zip": 2}, {"a.zip": 0, "b.zip": 2}, {"a.zip": 0, "b.zip": 0})
     assert spark.read.parquet(path).groupBy("archive").count().where(F.col("count") != 2).count() == 0
