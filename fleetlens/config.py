@@ -69,6 +69,8 @@ class Params:
     # Prediction.
     lookback_s: int = 4 * 3600
     predict_geofence_m: float = 200.0
+    # Decimals to which the offsets of a line's two routes are compared; None: as they are.
+    snap_digits: int | None = None
     min_speed_ms: float = 0.5
     horizon_s: int = 2 * 3600
     fallback_lat: float = -22.9

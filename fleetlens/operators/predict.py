@@ -53,7 +53,7 @@ def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, r
     q = _allowed(queries, allowlist)
     q = q.join(last, ["vehicle_id", "line_id", "query_ts"], "left")
     q = snap.with_snaps(q, routes, "lat", "lon", prefix="t")
-    tdir, tsnap = snap.best_of(F.col("ts1"), F.col("ts2"))
+    tdir, tsnap = snap.best_of(F.col("ts1"), F.col("ts2"), p.snap_digits)
     q = q.withColumns({"_tdir": tdir, "_tsnap": tsnap})
     q = snap.with_snaps(q, routes, "last_lat", "last_lon", prefix="l")
     lsnap = F.when(F.col("_tdir") == 1, F.col("ls1")).when(F.col("_tdir") == 2, F.col("ls2"))
@@ -93,7 +93,7 @@ def predict_position(queries: DataFrame, last: DataFrame, allowlist: DataFrame,
     q = _allowed(queries, allowlist)
     q = q.join(last, ["vehicle_id", "line_id", "query_ts"], "left")
     q = snap.with_snaps(q, routes, "last_lat", "last_lon", prefix="l")
-    ldir, lsnap = snap.best_of(F.col("ls1"), F.col("ls2"))
+    ldir, lsnap = snap.best_of(F.col("ls1"), F.col("ls2"), p.snap_digits)
     q = q.withColumns({"_ldir": ldir, "_d": lsnap["dist_m"], "_off": lsnap["off"]})
     q = _hourly_join(q, hourly, F.col("_ldir"), F.col("_d"), F.col("last_ts"), p, "_v")
     dt = F.greatest(clock.seconds_between(F.col("target_ts"), F.col("last_ts")), F.lit(0.0))

@@ -28,20 +28,55 @@ ROUTE_COLUMNS = ["line_id", "direction", "seq", "lat", "lon", "dist_m"]
 _ROUTE_KEY = ["line_id", "direction"]
 
 
-def stand_in_waypoints(trips: DataFrame, directions: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Waypoints of the longest trip per allowed line and direction (no distances yet).
-
-    ``trips`` are segmented clean pings carrying lat and lon.  The chosen trip
-    has the most pings (at least 2), ties to the smallest trip id.  Pings of
-    equal (ts, lat, lon) are kept once.
-    """
-    best = (
+def stand_in_trips(directions: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """The trip behind the stand-in route of each allowed line and direction: the one with the most pings (at least 2), then the smallest id."""
+    return (
         directions.where(F.col("n_pings") >= 2)
         .groupBy("line_id", "direction")
         .agg(F.min_by("trip_id", F.struct((-F.col("n_pings")).alias("k"), F.col("trip_id"))).alias("trip_id"))
         .join(allowlist.select("line_id").distinct(), "line_id", "left_semi")
     )
-    pts = trips.join(F.broadcast(best), ["line_id", "trip_id"])
+
+
+def path_deviation(points: DataFrame, paths: DataFrame) -> DataFrame:
+    """``points`` with ``off_m``, the planar distance to the nearest point of the path of the same line and direction.
+
+    A path is the straight lines that join the waypoints of ``paths`` in order,
+    or its only waypoint.  Points without a path are left out.  Each path's
+    lines are packed into one row, so no pairs of points and lines are made.
+    """
+    order = Window.partitionBy(*_ROUTE_KEY).orderBy("seq")
+    lines = with_xy(paths).select(*_ROUTE_KEY, "x", "y", F.lead("x").over(order).alias("x2"), F.lead("y").over(order).alias("y2"),
+                                  F.row_number().over(order).alias("no"))
+    lines = lines.where(F.col("x2").isNotNull() | (F.col("no") == 1)).select(
+        *_ROUTE_KEY, F.struct("x", "y", (F.coalesce("x2", "x") - F.col("x")).alias("dx"), (F.coalesce("y2", "y") - F.col("y")).alias("dy")).alias("line"))
+    packed = lines.groupBy(*_ROUTE_KEY).agg(F.collect_list("line").alias("lines"))
+
+    def off(line: Column) -> Column:
+        length = line["dx"] * line["dx"] + line["dy"] * line["dy"]
+        along = (F.col("x") - line["x"]) * line["dx"] + (F.col("y") - line["y"]) * line["dy"]
+        share = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), along / length))).otherwise(0.0)
+        return F.hypot(F.col("x") - line["x"] - share * line["dx"], F.col("y") - line["y"] - share * line["dy"])
+
+    return with_xy(points).join(packed, _ROUTE_KEY).withColumn("off_m", F.array_min(F.transform("lines", off))).select(*points.columns, "off_m")
+
+
+def route_deviation(learned: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per line and direction with both routes: how far the learned one strays from the observed one, and what it misses of it."""
+    strays = path_deviation(learned, observed).groupBy(*_ROUTE_KEY).agg(
+        F.count("*").cast("int").alias("n_waypoints"), F.avg("off_m").alias("mean_dev_m"), F.max("off_m").alias("max_dev_m"))
+    misses = path_deviation(observed, learned).groupBy(*_ROUTE_KEY).agg(F.avg("off_m").alias("mean_gap_m"), F.max("off_m").alias("max_gap_m"))
+    return strays.join(misses, _ROUTE_KEY)
+
+
+def stand_in_waypoints(trips: DataFrame, directions: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Waypoints of the longest trip per allowed line and direction (no distances yet).
+
+    ``trips`` are segmented clean pings carrying lat and lon.  Pings of equal
+    (ts, lat, lon) are kept once.
+    """
+    best = stand_in_trips(directions, allowlist)
+    pts = trips.join(best, ["line_id", "trip_id"])
     first = Window.partitionBy("line_id", "direction", "ts", "lat", "lon").orderBy("archive", "member", "pos")
     pts = pts.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1)
     w = Window.partitionBy("line_id", "direction").orderBy("ts", "archive", "member", "pos")

@@ -69,59 +69,41 @@ def _nearest_block(px, py, wx, wy, rows: int = 4096):
 
     n = len(px)
     idx = np.empty(n, dtype=np.int64)
-    off = np.empty(n, dtype=np.float64)
     step = max(1, rows * 256 // max(len(wx), 1))
     for a in range(0, n, step):
-        b = min(n, a + step)
-        dist = np.hypot(px[a:b, None] - wx[None, :], py[a:b, None] - wy[None, :])
-        k = np.argmin(dist, axis=1)
-        idx[a:b] = k
-        off[a:b] = dist[np.arange(b - a), k]
-    return idx, off
+        dx, dy = px[a:a + step, None] - wx[None, :], py[a:a + step, None] - wy[None, :]
+        idx[a:a + step] = np.argmin(dx * dx + dy * dy, axis=1)
+    return idx, np.hypot(px - wx[idx], py - wy[idx])
 
 
 def _snap_batches(bc, lat: str, lon: str, prefix: str):
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
     def run(batches):
         routes = bc.value
-        for pdf in batches:
-            n = len(pdf)
-            out = {}
-            for d in (1, 2):
-                for fld in SNAP_FIELDS:
-                    out[f"{prefix}s{d}_{fld}"] = np.full(n, np.nan) if _SNAP_TYPES[fld] == "double" else \
-                        np.full(n, -1, dtype=np.int64)
-            lines = pdf["line_id"].to_numpy()
-            px = pdf["_sx"].to_numpy(dtype=np.float64)
-            py = pdf["_sy"].to_numpy(dtype=np.float64)
-            plat = pdf[lat].to_numpy(dtype=np.float64)
-            plon = pdf[lon].to_numpy(dtype=np.float64)
-            ok = ~(np.isnan(px) | np.isnan(py))
-            for line in pd.unique(lines):
-                sel = np.nonzero((lines == line) & ok)[0]
-                if len(sel) == 0:
-                    continue
+        for batch in batches:
+            n = batch.num_rows
+            out = {f"{prefix}s{d}_{fld}": np.full(n, np.nan) if _SNAP_TYPES[fld] == "double" else np.full(n, -1, np.int32)
+                   for d in (1, 2) for fld in SNAP_FIELDS}
+            px, py, plat, plon = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("_sx", "_sy", lat, lon))
+            found = pc.dictionary_encode(batch.column("line_id"))
+            codes = pc.fill_null(found.indices, -1).to_numpy(zero_copy_only=False)
+            codes = np.where(np.isnan(px) | np.isnan(py), -1, codes)
+            for code, line in enumerate(found.dictionary.to_pylist()):
+                sel = np.flatnonzero(codes == code)
                 for d in (1, 2):
                     wp = routes.get((line, d))
-                    if wp is None:
+                    if wp is None or not len(sel):
                         continue
                     wx, wy, wseq, wd, wlat, wlon = wp
                     k, o = _nearest_block(px[sel], py[sel], wx, wy)
-                    out[f"{prefix}s{d}_off"][sel] = o
-                    out[f"{prefix}s{d}_seq"][sel] = wseq[k]
-                    out[f"{prefix}s{d}_dist_m"][sel] = wd[k]
-                    out[f"{prefix}s{d}_wlat"][sel] = wlat[k]
-                    out[f"{prefix}s{d}_wlon"][sel] = wlon[k]
-                    out[f"{prefix}s{d}_goff"][sel] = geo.geodesic_np(plat[sel], plon[sel], wlat[k], wlon[k])
-            res = pdf.copy()
-            for k2, v in out.items():
-                if k2.endswith("_seq"):
-                    res[k2] = pd.array(np.where(v < 0, pd.NA, v), dtype="Int32")
-                else:
-                    res[k2] = v
-            yield res
+                    goff = geo.geodesic_np(plat[sel], plon[sel], wlat[k], wlon[k])
+                    for fld, v in zip(SNAP_FIELDS, (o, wseq[k], wd[k], wlat[k], wlon[k], goff), strict=True):
+                        out[f"{prefix}s{d}_{fld}"][sel] = v
+            added = [pa.array(v, mask=v < 0) if name.endswith("_seq") else pa.array(v) for name, v in out.items()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *out])
 
     return run
 
@@ -138,7 +120,7 @@ def with_snaps(points: DataFrame, routes: DataFrame, lat: str = "lat", lon: str
     The route table (bounded by lines x waypoints, never by pings) is
     shipped to the executors once, behind a row-count check, and every
     partition of points is snapped in place by vectorised NumPy: no shuffle
-    and no per-row Python.  Beyond the bound, the same nearest-waypoint rule
+    and no per-row Python.  Other columns pass through as they are.  Beyond the bound, the same nearest-waypoint rule
     runs as a JVM join against the packed routes.
     """
     from fleetlens.session import BROADCAST_MAX_ROWS
@@ -157,7 +139,7 @@ def with_snaps(points: DataFrame, routes: DataFrame, lat: str = "lat", lon: str
         for fld in SNAP_FIELDS:
             fields.append(T.StructField(f"{prefix}s{d}_{fld}",
                                         T.IntegerType() if fld == "seq" else T.DoubleType(), True))
-    snapped = staged.mapInPandas(_snap_batches(bc, lat, lon, prefix), T.StructType(fields))
+    snapped = staged.mapInArrow(_snap_batches(bc, lat, lon, prefix), T.StructType(fields))
     cols = {}
     for d in (1, 2):
         name = f"{prefix}s{d}"
@@ -191,9 +173,14 @@ def _with_snaps_jvm(points: DataFrame, packed: DataFrame, lat: str, lon: str, pr
     return j.drop(*[c for c in j.columns if c.startswith(f"_{prefix}g")])
 
 
-def best_of(s1: Column, s2: Column) -> tuple[Column, Column]:
-    """(direction, snap) with the smaller offset; direction 1 wins ties; nulls when both are missing."""
-    use1 = s1.isNotNull() & (s2.isNull() | (s1["off"] <= s2["off"]))
+def best_of(s1: Column, s2: Column, digits: int | None = None) -> tuple[Column, Column]:
+    """(direction, snap) with the smaller offset; direction 1 wins ties; nulls when both are missing.
+
+    Offsets are compared after rounding to ``digits``, if given: routes that
+    share a waypoint then tie, whatever the last bits of the distance are.
+    """
+    off1, off2 = ((s["off"] if digits is None else F.round(s["off"], digits)) for s in (s1, s2))
+    use1 = s1.isNotNull() & (s2.isNull() | (off1 <= off2))
     use2 = s2.isNotNull() & ~use1
     direction = F.when(use1, F.lit(1)).when(use2, F.lit(2))
     snap = F.when(use1, s1).when(use2, s2)

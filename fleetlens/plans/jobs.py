@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT
 from fleetlens.functions import clock, geo
-from fleetlens.operators import asof, density, evaluate, predict, quality, snap, speed, state, trips
+from fleetlens.operators import asof, density, evaluate, predict, quality, runs, snap, speed, state, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
 from fleetlens.session import broadcast_if_small
@@ -432,3 +432,15 @@ def vehicle_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """State of every vehicle after each of its clean pings."""
     f = Fleet(spark, folder)
     return state.vehicle_state_history(f.state_inputs, f.p)
+
+
+def terminal_run_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Running time of every bus run from one end of its line to the other."""
+    f = Fleet(spark, folder)
+    return runs.terminal_run_times(runs.terminal_pings(f.trips, f.cluster_pair, f.cluster_summary), f.p)
+
+
+def departure_headways(spark: SparkSession, folder: str) -> DataFrame:
+    """Time between departures from each end of a line, and riders' mean wait, by local hour."""
+    f = Fleet(spark, folder)
+    return runs.departure_headways(f.trips, runs.terminal_pings(f.trips, f.cluster_pair, f.cluster_summary), f.p)

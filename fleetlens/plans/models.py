@@ -17,18 +17,20 @@ grouped counts, and its outcome is kept for ``build_status``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.config import Params
+from fleetlens.config import DEFAULT, Params
 from fleetlens.functions import clock, geo
 from fleetlens.operators import asof, density, evaluate, predict, snap, speed, terminals, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
-from fleetlens.plans.loading import append_new_archives
+from fleetlens.plans.loading import append_new_archives, exists
+from fleetlens.schemas import PROFILE_DDL, ROUTES_DDL
 from fleetlens.session import broadcast_if_small, materialize, scratch_path
 
 ROUTE_KEY = ["line_id", "direction"]
@@ -113,6 +115,19 @@ class Models:
         self._clean = clean
         self.tag = tag
 
+    @classmethod
+    def stored(cls, fleet: Fleet, folder: str) -> Models:
+        """The models that ``store`` wrote; nothing is learned."""
+        models = cls(fleet)
+        models.routes = read_partitioned(fleet.spark, f"{folder}/routes", StructType.fromDDL(ROUTES_DDL))
+        models.profile = read_partitioned(fleet.spark, f"{folder}/speed_profile", StructType.fromDDL(PROFILE_DDL))
+        return models
+
+    def store(self, folder: str) -> None:
+        """Write the routes and the speed profile, replacing those of the same lines and directions."""
+        replace_partitions(self.routes, f"{folder}/routes")
+        replace_partitions(self.profile, f"{folder}/speed_profile")
+
     @cached_property
     def clean(self) -> DataFrame:
         return self._clean if self._clean is not None else self.f.clean
@@ -330,6 +345,35 @@ def build_status(spark: SparkSession, folder: str) -> DataFrame:
     return m.route_status.unionByName(m.terminal_status).unionByName(m.profile_status)
 
 
+def learn_models(fleet: Fleet, target: str) -> None:
+    """Learn routes and speed profiles from the clean pings before the first query, and store them at ``target``."""
+    first = fleet.queries.agg(F.min("query_ts").alias("first"))
+    past = fleet.clean.join(first, F.col("ts") < F.col("first")).drop("first")
+    Models(fleet, clean=materialize(past, "past_pings")).store(target)
+
+
+def predict_with_learned_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Answer every query from the models stored at ``target``; they are learned first only if none are stored there.
+
+    Without a ``target``, the models go to a new folder.
+    """
+    fleet = Fleet(spark, folder, replace(DEFAULT, snap_digits=3))
+    target = target or scratch_path(spark, "models")
+    if not exists(spark, f"{target}/speed_profile"):  # it is written last
+        learn_models(fleet, target)
+    return Models.stored(fleet, target).predictions(fleet.queries, fleet.last)
+
+
+def learned_route_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each learned route lies from the longest observed trip, which is kept out of the learning."""
+    f = Fleet(spark, folder)
+    models = Models(f)
+    chosen = R.stand_in_trips(f.directions, f.allowlist).select("line_id", "trip_id")
+    others = f.trips.join(chosen, ["line_id", "trip_id"], "left_anti").join(f.directions.select("line_id", "trip_id", "direction"), ["line_id", "trip_id"])
+    models.directed = materialize(R.with_xy(others), "held_out")
+    return R.route_deviation(models.routes, f.routes)
+
+
 def predict_query_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every query file from learned routes and profiles; write and return the combined predictions."""
     f = Fleet(spark, folder)

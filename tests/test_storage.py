@@ -47,3 +47,10 @@ def test_append_skips_archives_already_loaded(spark):
     spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert (r1, r2, r3) == ({"a.zip": 2}, {"a.zip": 0, "b.zip": 2}, {"a.zip": 0, "b.zip": 0})
     assert spark.read.parquet(path).groupBy("archive").count().where(F.col("count") != 2).count() == 0
+
+
+def test_queries_are_answered_from_stored_models(spark, data_root, monkeypatch):
+    folder, target = f"{data_root}/sf0.001", os.path.join(tempfile.mkdtemp(prefix="models-"), "models")
+    first = sorted(map(str, models.predict_with_learned_models(spark, folder, target).collect()))
+    monkeypatch.setattr(models, "learn_models", None)
+    assert sorted(map(str, models.predict_with_learned_models(spark, folder, target).collect())) == first
