@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT
 from fleetlens.functions import clock, geo
-from fleetlens.operators import asof, density, evaluate, predict, quality, runs, snap, speed, state, trips
+from fleetlens.operators import asof, copies, density, evaluate, predict, quality, runs, snap, speed, state, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
 from fleetlens.session import broadcast_if_small
@@ -51,6 +51,12 @@ def ingest_feed_archives(spark: SparkSession, folder: str) -> DataFrame:
     return Fleet(spark, folder).pings
 
 
+def merge_resent_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted pings with the copies that the feed repeats or sends again merged into one."""
+    f = Fleet(spark, folder)
+    return copies.merge_resent_pings(feed.feed_records(f.tables.raw, f.tables.members), f.allowlist, f.p)
+
+
 def discard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive: inserted pings, rejected records by reason and bad members by kind."""
     f = Fleet(spark, folder)
