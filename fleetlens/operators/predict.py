@@ -50,6 +50,12 @@ def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, r
     ``last`` is the per-probe last ping (``last_ping_per_probe``); ``routes``
     the route table; ``hourly`` the hourly speed lookup.
     """
+    return arrival_details(queries, last, allowlist, routes, hourly, p).select("batch_id", "id", "pred_ms", "method")
+
+
+def arrival_details(queries: DataFrame, last: DataFrame, allowlist: DataFrame, routes: DataFrame,
+                    hourly: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """``predict_arrival`` with what it rests on: line, ``query_ts``, ``last_ts``, and ``d_last`` and ``d_target`` on the route ``direction``."""
     q = _allowed(queries, allowlist)
     q = q.join(last, ["vehicle_id", "line_id", "query_ts"], "left")
     q = snap.with_snaps(q, routes, "lat", "lon", prefix="t")
@@ -80,7 +86,8 @@ def predict_arrival(queries: DataFrame, last: DataFrame, allowlist: DataFrame, r
         F.when(bad, F.lit("bad_record")).when(no_route, F.lit("no_route")).when(no_last, F.lit("no_last_ping"))
         .when(at_target, F.lit("at_target")).otherwise(F.lit("model"))
     )
-    return q.select("batch_id", "id", F.floor(pred_us / 1000).cast("bigint").alias("pred_ms"), method.alias("method"))
+    return q.select("batch_id", "id", F.floor(pred_us / 1000).cast("bigint").alias("pred_ms"), method.alias("method"), "line_id", "query_ts",
+                    "last_ts", F.col("_tdir").alias("direction"), F.col("_d_l").alias("d_last"), F.col("_d_t").alias("d_target"))
 
 
 def predict_position(queries: DataFrame, last: DataFrame, allowlist: DataFrame, routes: DataFrame,

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.config import DEFAULT, Params
 from fleetlens.functions import clock, geo
-from fleetlens.operators import asof, density, evaluate, predict, snap, speed, terminals, trips
+from fleetlens.operators import asof, density, evaluate, predict, snap, speed, terminals, travel_time, trips
 from fleetlens.operators import routes as R
 from fleetlens.plans.fleet import Fleet
 from fleetlens.plans.loading import append_new_archives, exists
@@ -352,16 +352,36 @@ def learn_models(fleet: Fleet, target: str) -> None:
     Models(fleet, clean=materialize(past, "past_pings")).store(target)
 
 
+def _learned(spark: SparkSession, folder: str, target: str | None) -> Models:
+    """The models stored at ``target`` (a new folder by default), learned first if none are there."""
+    fleet = Fleet(spark, folder, replace(DEFAULT, snap_digits=3))
+    target = target or scratch_path(spark, "models")
+    if not exists(spark, f"{target}/speed_profile"):  # it is written last
+        learn_models(fleet, target)
+    return Models.stored(fleet, target)
+
+
 def predict_with_learned_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Answer every query from the models stored at ``target``; they are learned first only if none are stored there.
 
     Without a ``target``, the models go to a new folder.
     """
-    fleet = Fleet(spark, folder, replace(DEFAULT, snap_digits=3))
-    target = target or scratch_path(spark, "models")
-    if not exists(spark, f"{target}/speed_profile"):  # it is written last
-        learn_models(fleet, target)
-    return Models.stored(fleet, target).predictions(fleet.queries, fleet.last)
+    models = _learned(spark, folder, target)
+    return models.predictions(models.f.queries, models.f.last)
+
+
+def compare_travel_time_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Errors of single-speed and of segment-by-segment arrival times on answered queries, to choose which to submit.
+
+    Only queries that the learned models answer count.  ``target`` as in ``predict_with_learned_models``.
+    """
+    models = _learned(spark, folder, target)
+    f = models.f
+    queries = f.queries.where("task = 'T1'").join(f.truth.select("batch_id", "id").distinct(), ["batch_id", "id"], "left_semi")
+    answers = predict.arrival_details(queries, f.last, f.allowlist, models.routes, models.hourly, f.p).where("method = 'model'")
+    lookup = materialize(speed.speed_lookup_neighbourhood(speed.lookup_probes(models.routes, f.p), models.profile, f.p), "segment_speeds")
+    timed = travel_time.with_segment_arrival(materialize(answers, "answers"), f.clean, lookup, f.p)
+    return travel_time.travel_time_errors(timed, f.truth)
 
 
 def learned_route_deviation(spark: SparkSession, folder: str) -> DataFrame:
