@@ -7,14 +7,18 @@ ranked by its exact inner product.  Copies of a vector count as one entry and a
 crowded cell as one block, so they don't use up what a query may visit.  Small
 cells are stored together in regions and crowded ones are split into blocks, so
 a query is sent once to each region and a very common vector spreads over many
-tasks.  Many queries are dealt into parts that meet each block on their own.
-Vectors that are null, zero or
-hold null or non-finite components take no part.
+tasks.  Vectors are never copied: a task holds one block while the queries
+stream past it.
+
+Vectors that are null, zero, hold null or non-finite components or differ in
+length from most others take no part.  A row without an id can be found but not
+ask.  Rows that share an id don't find each other; equal rows ask once.
 """
 
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +32,6 @@ CENTROIDS = 64  # for each half
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on, at most
 SHARE, ENTRIES = 0.5, 8_000  # a query's cells hold this share of all entries together, and at least so many
 BLOCK_ROWS = 4_000
-QUERY_ROWS = 4_000  # queries that meet a block in one task, about
 
 
 def _centroids(x: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -67,13 +70,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     """query_id, rank, vec_id and score of the ``k`` best entries found for each row of ``queries``."""
     usable = ("embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
               " and exists(embedding, x -> x <> 0)")
-    form = "vec_id long, embedding array<double>"
-    rows = vectors.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    asked = queries.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
-    result = "query_id long, vec_id long, score double"
-    if sample.empty:
+    lengths = vectors.where(usable).groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").head()
+    if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    # pandas rounds large ids beside nulls, so a flag tells which are known.
+    form = "vec_id long, known boolean, embedding array<double>"
+    rows, asked = (t.where(usable).where(F.size("embedding") == lengths.length).select(
+        F.coalesce("vec_id", F.lit(0)).alias("vec_id"), F.col("vec_id").isNotNull().alias("known"), F.col("embedding").cast("array<double>").alias("embedding"))
+        for t in (vectors, queries))
+    asked = asked.where("known").distinct()
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     data = np.vstack(sample["embedding"])
     half = max(1, data.shape[1] // 2)
     books = (_centroids(data[:, :half], CENTROIDS), _centroids(data[:, half:], CENTROIDS))
@@ -85,7 +91,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
                 x = np.vstack(frame["embedding"])
                 yield frame.assign(cell=_nearest(x[:, :half], books[0]) * width + _nearest(x[:, half:], books[1]))
 
-    index = materialize(rows.mapInPandas(place, form + ", cell int"), "vector-index")
+    index = materialize(rows.mapInPandas(place, form + ", cell int").withColumn("row", F.monotonically_increasing_id()), "vector-index")
     sizes = (index.groupBy("cell", F.xxhash64("embedding").alias("vector")).count().groupBy("cell")
              .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct")).toPandas())  # one row a cell, bounded by the squared number of centroids
     counts, weights = np.zeros((2, len(books[0]) * width), dtype=np.int64)
@@ -93,7 +99,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     entries = max(ENTRIES, int(share * counts.sum()))
     region = np.cumsum(counts) // BLOCK_ROWS * 2 + (counts > BLOCK_ROWS)  # a crowded cell has a region of its own
     blocks = np.maximum(1, -(-counts // BLOCK_ROWS))
-    parts = max(1, -(-asked.count() // QUERY_ROWS))
 
     def probe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -110,26 +115,42 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
                 i, regions, block, visited = zip(*at, strict=True)
                 yield part.iloc[list(i)].assign(region=regions, block=block, cells=visited)
 
-    def rank(key: tuple, asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(found):
-            found = found.sort_values("vec_id")
-            x, ids = np.vstack(found["embedding"]), found["vec_id"].to_numpy()
-            cell = found["cell"].to_numpy()
-            for q, vector, visited in zip(asked["vec_id"], asked["embedding"], asked["cells"], strict=True):
-                at = np.flatnonzero(np.isin(cell, visited) & (ids != q))
-                # einsum adds in the same order for every row, so equal vectors tie exactly.
-                score = np.einsum("jk,k->j", x[at], np.asarray(vector))
-                near = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(at) > k else np.arange(len(at))
-                near = near[np.argsort(-score[near], kind="stable")][:k]
-                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[at[near]], "score": score[near]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    def rank(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, held = None, []
+        for frame in frames:
+            for key, part in frame.groupby(["region", "block"]):
+                if key != place:
+                    place, held = key, []
+                stored, asking = part[~part["asks"]], part[part["asks"]]
+                if len(stored):
+                    held.append(stored)
+                if len(asking) and held:
+                    held = [pd.concat(held).sort_values(["known", "vec_id"])] if len(held) > 1 or len(stored) else held
+                    yield _ranked(asking, held[0], k)
 
     layout = vectors.sparkSession.createDataFrame(
         pd.DataFrame({"cell": np.arange(len(counts)), "region": region, "several": blocks})[counts > 0], "cell int, region long, several long")
-    stored = index.join(F.broadcast(layout), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "several").cast("int")).drop("several")
-    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    best = probes.groupBy("region", "block", "part").cogroup(stored.groupBy("region", "block", "part")).applyInPandas(rank, result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    stored = index.join(F.broadcast(layout), "cell").select(
+        "vec_id", "known", "embedding", "region", F.pmod(F.xxhash64("row"), "several").cast("int").alias("block"),
+        F.array("cell").alias("cells"), F.lit(False).alias("asks"))
+    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>").withColumn("asks", F.lit(True))
+    tasks = len(np.unique(region[counts > 0])) + int((blocks - 1).sum())
+    best = (stored.unionByName(probes).repartition(tasks, "region", "block").sortWithinPartitions("region", "block", "asks")
+            .mapInPandas(rank, "query_id long, asked long, vec_id long, known boolean, score double"))
+    order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "known", "vec_id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", F.when(F.col("known"), F.col("vec_id")).alias("vec_id"), "score")
+
+
+def _ranked(asking: pd.DataFrame, stored: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of the ``stored`` rows, which are in order of their ids, for each row that asks."""
+    x, ids, known = np.vstack(stored["embedding"]), stored["vec_id"].to_numpy(), stored["known"].to_numpy(dtype=bool)
+    cell, out = np.concatenate(stored["cells"].to_list()), []
+    for q, vector, visited in zip(asking["vec_id"], asking["embedding"], asking["cells"], strict=True):
+        at = np.flatnonzero(np.isin(cell, visited) & ((ids != q) | ~known))
+        # einsum adds in the same order for every row, so equal vectors tie exactly.
+        score = np.einsum("jk,k->j", x[at], np.asarray(vector))
+        near = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(at) > k else np.arange(len(at))
+        near = near[np.argsort(-score[near], kind="stable")][:k]
+        out.append(pd.DataFrame({"query_id": q, "asked": zlib.crc32(vector.tobytes()), "vec_id": ids[at[near]], "known": known[at[near]], "score": score[near]}))
+    return pd.concat(out)
