@@ -18,6 +18,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from fleetlens.llm.rows import map_rows
+
 # The vocabulary's split pattern, with white space as Unicode defines it.
 _S = r"\p{White_Space}"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|{_S}+(?![^{_S}])|{_S}+")
@@ -170,4 +172,4 @@ def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_rows(docs.select("doc_id", "text"), run, "n_tokens long, ids_sha256 string, decoded_sha256 string")

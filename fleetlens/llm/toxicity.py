@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.rows import map_rows
+
 SIZE = 1 << 18  # weights
 TRAINING_ROWS = 6000  # labelled documents of each class that a model is fitted on, at most
 PREFIXES = (3, 4, 5, 6)
@@ -165,7 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             found = [scorer.located(t or "") for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], **{c: [x[k] for x in found] for k, c in enumerate(("score", "worst_start", "worst_end"))}})
 
-    scored = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, worst_start int, worst_end int")
+    scored = map_rows(docs.select("doc_id", "text"), run, "score double, worst_start int, worst_end int")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     return scored.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_start", "worst_end")

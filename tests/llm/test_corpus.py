@@ -233,8 +233,8 @@ def test_nearest_ranks_exactly_and_skips_unusable_vectors(spark):
 
 
 def test_nearest_finds_neighbours_beside_a_very_common_vector(spark, monkeypatch):
-    for name, value in (("ENTRIES", 1), ("BLOCK_ROWS", 200), ("QUERY_ROWS", 50)):
-        monkeypatch.setattr(nearest, name, value, raising=False)
+    for name, value in (("ENTRIES", 1), ("BLOCK_ROWS", 200)):
+        monkeypatch.setattr(nearest, name, value)
     rng = np.random.default_rng(4)
     x = np.vstack([rng.normal(size=(2000, 32)) + 0.5, np.full((1000, 32), 0.8)])
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
