@@ -78,7 +78,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     rows, asked = (t.where(usable).where(F.size("embedding") == lengths.length).select(
         F.coalesce("vec_id", F.lit(0)).alias("vec_id"), F.col("vec_id").isNotNull().alias("known"), F.col("embedding").cast("array<double>").alias("embedding"))
         for t in (vectors, queries))
-    asked = asked.where("known").distinct()
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     data = np.vstack(sample["embedding"])
     half = max(1, data.shape[1] // 2)
@@ -133,8 +132,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     stored = index.join(F.broadcast(layout), "cell").select(
         "vec_id", "known", "embedding", "region", F.pmod(F.xxhash64("row"), "several").cast("int").alias("block"),
         F.array("cell").alias("cells"), F.lit(False).alias("asks"))
-    probes = asked.mapInPandas(probe, form + ", region long, block int, cells array<int>").withColumn("asks", F.lit(True))
     tasks = len(np.unique(region[counts > 0])) + int((blocks - 1).sum())
+    once = asked.where("known").repartition(tasks, "vec_id").distinct()
+    probes = once.mapInPandas(probe, form + ", region long, block int, cells array<int>").withColumn("asks", F.lit(True))
     best = (stored.unionByName(probes).repartition(tasks, "region", "block").sortWithinPartitions("region", "block", "asks")
             .mapInPandas(rank, "query_id long, asked long, vec_id long, known boolean, score double"))
     order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "known", "vec_id")
