@@ -140,13 +140,16 @@ class Transition:
 
 def fold_batches(batches: Iterator[pd.DataFrame], p: Params = DEFAULT,
                  state: Transition | None = None) -> Iterator[pd.DataFrame]:
-    """Apply the transition to one key's pings, given in time order, batch by batch."""
+    """Apply the transition to one key's pings, given in time order, batch by batch.
+
+    Times go in and out as epoch microseconds, which no session time zone changes.
+    """
     st = state
     last_key = None
     for pdf in batches:
         if pdf.empty:
             continue
-        ts = pdf["ts"].to_numpy(dtype="datetime64[us]")
+        ts = pdf["ts"].to_numpy(dtype="int64").view("datetime64[us]")
         cols = {c: pdf[c].to_numpy() for c in ("has1", "d1", "off1", "in1", "has2", "d2", "off2", "in2")}
         n = len(pdf)
         out_dir = np.empty(n, dtype=np.int32)
@@ -176,8 +179,8 @@ def fold_batches(batches: Iterator[pd.DataFrame], p: Params = DEFAULT,
             "archive": pdf["archive"].to_numpy(), "member": pdf["member"].to_numpy(),
             "pos": pdf["pos"].to_numpy(dtype=np.int32),
             "vehicle_id": pdf["vehicle_id"].to_numpy(), "line_id": pdf["line_id"].to_numpy(),
-            "direction": out_dir, "dist_m": out_dist, "ts": pd.to_datetime(out_ts, utc=True),
-            "at_terminal": out_at, "terminal_arrival_ts": pd.to_datetime(out_arr, utc=True),
+            "direction": out_dir, "dist_m": out_dist, "ts": out_ts.view("int64"), "at_terminal": out_at,
+            "terminal_arrival_ts": pd.arrays.IntegerArray(out_arr.view("int64"), np.isnat(out_arr)),
         })
 
 
@@ -188,12 +191,13 @@ def vehicle_state_history(inputs: DataFrame, p: Params = DEFAULT) -> DataFrame:
     the partition; the grouped fold then meets each key's rows in order
     (the plan adds no other exchange or sort, which keeps that order).
     """
-    ordered = inputs.select(*FOLD_INPUT).repartition(*STATE_KEY).sortWithinPartitions(*STATE_KEY, *ORDER)
+    ordered = inputs.select(*FOLD_INPUT).withColumn("ts", F.unix_micros("ts")).repartition(*STATE_KEY).sortWithinPartitions(*STATE_KEY, *ORDER)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from fold_batches(batches, p)
 
-    return ordered.groupBy(*STATE_KEY).applyInPandas(run, HISTORY_SCHEMA)
+    states = ordered.groupBy(*STATE_KEY).applyInPandas(run, HISTORY_SCHEMA.replace("timestamp", "long"))
+    return states.withColumns({c: F.timestamp_micros(c) for c in ("ts", "terminal_arrival_ts")})
 
 
 def initial_vehicle_state(inputs: DataFrame, p: Params = DEFAULT) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetlens.config import DEFAULT
 from fleetlens.functions import geo
 from fleetlens.operators import asof, evaluate, predict, quality, speed, trips
 from fleetlens.operators import routes as R
-from fleetlens.operators.state import Transition
+from fleetlens.operators.state import Transition, vehicle_state_history
 from fleetlens.schemas import GPS_RAW
 from fleetlens.sources import feed, queries
 
@@ -270,3 +270,18 @@ def test_sessions_and_pairs_cross_midnight(spark):
         "direction int, dist_m double, offset_m double")
     obs = speed.speed_observations(snapped).orderBy("pos").collect()
     assert [(r["pos"], r["speed_kmh"], r["hour"]) for r in obs] == [(1, 18.0, 20), (2, 18.0, 20), (3, 18.0, 21)]
+
+
+def test_state_times_do_not_depend_on_the_session_time_zone(spark):
+    row = ("a", "m", 0, "V1", "483", T0, True, 10.0, 1.0, True, False, None, None, False)
+    form = ("archive string, member string, pos int, vehicle_id string, line_id string, ts timestamp, has1 boolean, d1 double, off1 double, in1 boolean, "
+            "has2 boolean, d2 double, off2 double, in2 boolean")
+    inputs = spark.createDataFrame([row, ("a", "m", 1, "V1", "483", T0 + dt.timedelta(minutes=1), *row[6:])], form)
+    micros = [F.unix_micros(c) for c in ("ts", "terminal_arrival_ts")]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = [tuple(r) for r in vehicle_state_history(inputs).orderBy("pos").select(*micros).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    first, second = (inputs.orderBy("pos").select(F.unix_micros("ts")).collect())
+    assert got == [(first[0], None), (second[0], second[0])]
