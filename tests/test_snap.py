@@ -1,12 +1,14 @@
-"""Snapping to long routes."""
+"""Snapping to long routes, and speeds along them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from fleetlens.operators import routes as R
-from fleetlens.operators import snap
+from fleetlens.operators import snap, speed
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,12 @@ def test_nearest_waypoint_equals_a_comparison_with_all(spark, route):
 def test_points_are_compared_only_with_waypoints_around_them(route):
     index = snap._route_index(route)
     assert np.diff(index["starts"]).mean() < route.count() / 20
+
+
+def test_speed_pairs_read_the_snapped_pings_once(spark):
+    snapped = spark.createDataFrame(
+        [("a", "m", 0, "V1", "483", dt.datetime(2031, 3, 4, 13), 1, 0.0, 0.0)],
+        "archive string, member string, pos int, vehicle_id string, line_id string, ts timestamp, "
+        "direction int, dist_m double, offset_m double")
+    plan = speed.speed_observations(snapped)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
