@@ -1,4 +1,4 @@
-"""Snapping to long routes, and speeds along them."""
+"""Snapping to long routes, and joins with model tables past the broadcast bound."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import routes as R
 from fleetlens.operators import snap, speed
+from fleetlens.session import broadcast_if_small
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,11 @@ def test_speed_pairs_read_the_snapped_pings_once(spark):
         "direction int, dist_m double, offset_m double")
     plan = speed.speed_observations(snapped)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") == 1
+
+
+def test_long_lookup_is_never_broadcast(spark):
+    lookup = broadcast_if_small(spark.range(10).withColumn("v", F.lit(20.0)), max_rows=5)
+    joined = spark.range(10).join(lookup.select("id", "v"), "id", "left")
+    assert joined.count() == 10
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
