@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.functions import geo
 from fleetlens.operators import routes as R
 from fleetlens.operators import snap, speed
 from fleetlens.session import broadcast_if_small
@@ -55,3 +57,15 @@ def test_long_lookup_is_never_broadcast(spark):
     assert joined.count() == 10
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_geodesic_distance_is_compiled(spark, capsys):
+    # The JVM interprets methods over 8,000 bytes, row by row.
+    points = spark.range(3).selectExpr("id - 23D as a", "-43D as b", "id - 22D as c", "-43.5D as d")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        geo.with_geodesic(points, "a", "b", "c", "d", "m").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
