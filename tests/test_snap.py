@@ -69,3 +69,15 @@ def test_geodesic_distance_is_compiled(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_early_speed_pairs_are_among_all_pairs(spark):
+    # Made-up pings of one bus, every 40 s, on both sides of the cut-off.
+    start = dt.datetime(2031, 3, 6, 2, 50, tzinfo=dt.timezone.utc)
+    cutoff = F.lit(start + dt.timedelta(minutes=10))
+    pings = spark.createDataFrame(
+        [("483", 1, "A1", start + dt.timedelta(seconds=40 * i), "a", "m", i, 300.0 * i + i % 7, 1.0) for i in range(30)],
+        "line_id string, direction int, vehicle_id string, ts timestamp, archive string, member string, pos int, dist_m double, offset_m double")
+    early = speed.speed_observations(pings.where(F.col("ts") < cutoff)).collect()
+    shared = speed.speed_observations(pings, keep=("ts",)).where(F.col("ts") < cutoff).drop("ts").collect()
+    assert early and sorted(early) == sorted(shared)
