@@ -81,3 +81,9 @@ def test_early_speed_pairs_are_among_all_pairs(spark):
     early = speed.speed_observations(pings.where(F.col("ts") < cutoff)).collect()
     shared = speed.speed_observations(pings, keep=("ts",)).where(F.col("ts") < cutoff).drop("ts").collect()
     assert early and sorted(early) == sorted(shared)
+
+
+def test_long_tables_are_not_broadcast_to_joins(spark):
+    segments = broadcast_if_small(spark.range(150_000))
+    plan = spark.range(10).join(segments, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan and "strategy=broadcast" not in plan
