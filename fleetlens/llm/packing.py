@@ -2,7 +2,8 @@
 
 Spark tokenises the texts and deals the pieces into groups.  Each group is
 packed by best fit and improved by moving, one-for-one and two-for-one
-exchanges that increase the bins' squared fill until bins empty.  Bins that
+exchanges among all its bins, until none increases their squared fill or no
+packing can have fewer bins.  Bins that
 stay less than full are opened again and packed together with those of other
 groups, until one group is left or a turn saves no bin; then they stay as they
 are.  A null text counts as empty: one end token.
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import compress
+from heapq import heappop, heappush
+from itertools import combinations, compress
 from operator import not_
 
 import numpy as np
@@ -129,8 +132,8 @@ def pieces(docs: DataFrame, vocabulary_path: str, length: int = LENGTH) -> DataF
     return map_rows(docs.select("doc_id", "text"), run, "piece int, start long, length long, ids_crc32 long")
 
 
-def pack(sizes: np.ndarray, capacity: int, rounds: int = 3) -> np.ndarray:
-    """A bin number for each size: best fit on falling sizes, then swap-based local search."""
+def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """A bin number for each size: best fit on falling sizes, then exchanges until none helps or no fewer bins can do."""
     bins: list[list[int]] = []
     room: list[list[int]] = [[] for _ in range(capacity + 1)]  # bins by free space
     free_sizes = 0  # bit s is set if some bin has s free
@@ -148,39 +151,109 @@ def pack(sizes: np.ndarray, capacity: int, rounds: int = 3) -> np.ndarray:
         bins[b].append(i)
         room[space - size].append(b)
         free_sizes |= 1 << (space - size)
-    load = [sum(int(sizes[i]) for i in b) for b in bins]
-    for _ in range(rounds):
-        under = sorted((b for b in range(len(bins)) if 0 < load[b] < capacity), key=load.__getitem__)
-        changed = False
-        for low in under[:50]:  # the emptiest bins give their pieces away
-            for high in reversed(under[-400:]):
-                if high != low and load[low] <= load[high] < capacity and load[low]:
-                    changed |= _exchange(bins, load, sizes, low, high, capacity)
-        if not changed:
-            break
+    least, used, changed = fewest_bins(sizes, capacity), len(bins), True
+    while changed and used > least:
+        changed, open_bins = False, _OpenBins(bins, sizes, capacity)
+        while used > least and (low := open_bins.take_emptiest()) is not None:
+            while bins[low] and open_bins.fill_from(low):
+                changed = True
+            used -= not bins[low]
     out = np.empty(len(sizes), dtype=np.int64)
     for b, items in enumerate(bins):
         out[items] = b
     return out
 
 
-def _exchange(bins: list, load: list, sizes: np.ndarray, low: int, high: int, capacity: int) -> bool:
-    """The best move or exchange that fills ``high`` further from ``low``; each raises the squared fill."""
-    space, best, choice = capacity - load[high], 0, None
-    give = [([i], int(sizes[i])) for i in bins[low]]
-    give += [([i, j], int(sizes[i] + sizes[j])) for k, i in enumerate(bins[low][:30]) for j in bins[low][k + 1:30]]
-    for out, out_size in [([], 0), *(([i], int(sizes[i])) for i in bins[high])]:
-        for items, size in give:
-            if best < size - out_size <= space:
-                best, choice = size - out_size, (items, out)
-    if not choice:
-        return False
-    items, out = choice
-    bins[low] = [i for i in bins[low] if i not in items] + out
-    bins[high] = [i for i in bins[high] if i not in out] + items
-    load[low] -= best
-    load[high] += best
-    return True
+def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    For each size up to half a bin: pieces over half a bin need one each, and
+    pieces from that size on fit only beside those that leave room for it.
+    """
+    counts = np.bincount(sizes, minlength=capacity + 1)
+    above = lambda v: np.append(np.cumsum(v[::-1])[::-1], 0)  # sums from each size on
+    n, total = above(counts), above(counts * np.arange(capacity + 1))
+    small = np.arange(capacity // 2 + 1)
+    half = capacity // 2 + 1
+    free = (n[half] - n[capacity - small + 1]) * capacity - (total[half] - total[capacity - small + 1])  # beside pieces that leave room
+    rest = np.maximum(total[small] - total[half] - free, 0)
+    return int((n[half] + -(-rest // capacity)).max())
+
+
+class _OpenBins:
+    """The bins with free space, found by the size of a piece that they hold.
+
+    ``reach[s]`` is the largest size that some bin can take in place of a piece
+    of size ``s`` (for 0, of none), so the best exchange with any bin is found
+    without a visit to each.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: np.ndarray, capacity: int) -> None:
+        self.bins, self.sizes, self.capacity = bins, sizes.tolist(), capacity
+        self.heaps: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]  # -space, bin, its version
+        self.reach, self.version = np.full(capacity + 1, -1), [0] * len(bins)
+        for b, items in enumerate(bins):
+            if items:
+                self._add(b)
+
+    def _held(self, b: int) -> set[int]:
+        return {0, *(self.sizes[i] for i in self.bins[b])}
+
+    def _add(self, b: int) -> None:
+        space = self.capacity - sum(self.sizes[i] for i in self.bins[b])
+        if space:
+            for s in self._held(b):
+                heappush(self.heaps[s], (-space, b, self.version[b]))
+                self.reach[s] = max(self.reach[s], s + space)
+
+    def _remove(self, b: int) -> None:
+        self.version[b] += 1
+        for s in self._held(b):
+            heap = self.heaps[s]
+            while heap and self.version[heap[0][1]] != heap[0][2]:
+                heappop(heap)
+            self.reach[s] = s - heap[0][0] if heap else -1
+
+    def take_emptiest(self) -> int | None:
+        """The emptiest open bin, which is open no more."""
+        if not self.heaps[0]:
+            return None
+        b = self.heaps[0][0][1]
+        self._remove(b)
+        return b
+
+    def fill_from(self, low: int) -> bool:
+        """Give one or two pieces of ``low`` to an open bin, for at most one smaller piece, so that most tokens move.
+
+        No open bin is emptier than ``low``, so each exchange raises the
+        squared fill, and exchanges come to an end.
+        """
+        by_size = {self.sizes[i]: i for i in self.bins[low]}
+        pairs = {self.sizes[i] + self.sizes[j]: (i, j) for i, j in combinations(self._two_of_each(low), 2)}
+        give = pairs | {s: (i,) for s, i in by_size.items()}
+        sizes = np.fromiter(give, np.int64, len(give))
+        back = np.searchsorted(np.maximum.accumulate(self.reach), sizes)  # the smallest piece that makes room
+        best = int(np.argmax(sizes - back))
+        size, out_size = int(sizes[best]), int(back[best])
+        if size <= out_size:
+            return False
+        high = self.heaps[out_size][0][1]
+        self._remove(high)
+        out = [next(i for i in self.bins[high] if self.sizes[i] == out_size)] if out_size else []
+        self.bins[low] = [i for i in self.bins[low] if i not in give[size]] + out
+        self.bins[high] = [i for i in self.bins[high] if i not in out] + list(give[size])
+        self._add(high)
+        return True
+
+    def _two_of_each(self, b: int) -> list[int]:
+        """The pieces of a bin without third and further ones of a size, which make no new pair."""
+        seen = Counter()
+        kept = []
+        for i in self.bins[b]:
+            seen[self.sizes[i]] += 1
+            if seen[self.sizes[i]] <= 2:
+                kept.append(i)
+        return kept
 
 
 def _bins(packed: DataFrame) -> int:
