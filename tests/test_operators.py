@@ -270,3 +270,19 @@ def test_sessions_and_pairs_cross_midnight(spark):
         "direction int, dist_m double, offset_m double")
     obs = speed.speed_observations(snapped).orderBy("pos").collect()
     assert [(r["pos"], r["speed_kmh"], r["hour"]) for r in obs] == [(1, 18.0, 20), (2, 18.0, 20), (3, 18.0, 21)]
+
+
+def test_trip_directions_read_the_pings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    pings = spark.range(6).selectExpr(
+        "'a' archive", "'m' member", "cast(id as int) pos", "'1' line_id", "concat('v_', id % 2) trip_id",
+        "timestamp_seconds(id * 30) ts", "-22.9 + id * 0.001 lat", "-43.2 lon")
+    rows = trips.trip_directions(pings.mapInPandas(counted, pings.schema)).collect()
+    assert sorted((r.trip_id, r.n_pings, r.direction) for r in rows) == [("v_0", 3, 1), ("v_1", 3, 1)]
+    assert read.value == 6
