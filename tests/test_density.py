@@ -90,3 +90,17 @@ def test_hot_spot_collapses_to_one_weighted_point(spark):
     out = density.density_clusters(df, ["line_id"], ["rid"], 30.0, 5)
     counts = {(r["cluster_id"], r["is_core"]): r["count"] for r in out.groupBy("cluster_id", "is_core").count().collect()}
     assert counts == {(0, True): 3000, (-1, False): 1}
+
+
+def test_clustering_reads_its_points_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    points = spark.range(20).selectExpr("'483' line_id", "id", "id * 10.0D x", "0.0D y")
+    found = density.density_clusters(points.mapInPandas(counted, points.schema), ["line_id"], ["id"], 150.0, 5)
+    assert {r["cluster_id"] for r in found.collect()} == {0}
+    assert read.value == 20
