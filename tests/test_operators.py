@@ -286,3 +286,15 @@ def test_trip_directions_read_the_pings_once(spark):
     rows = trips.trip_directions(pings.mapInPandas(counted, pings.schema)).collect()
     assert sorted((r.trip_id, r.n_pings, r.direction) for r in rows) == [("v_0", 3, 1), ("v_1", 3, 1)]
     assert read.value == 6
+
+
+def test_trips_are_found_from_time_slots_not_from_every_ping(spark):
+    # Made-up pings: a busy vehicle, with gaps of 300 and 301 seconds, and two pings of one time at the end.
+    times = [*range(0, 900, 3), 1197, 1498, 1500, 1500]
+    p = _pings(spark, [("V1", "483", s, 10, -22.9 + i * 0.0001, -43.2) for i, s in enumerate(times)])
+    assert trips._session_slots(p, 300, "trip_no").count() == 6
+    ends = trips.trip_ends(p).orderBy("start_ts").collect()
+    assert [(r["trip_id"], r["n_pings"]) for r in ends] == [("V1_0", 301), ("V1_1", 3)]
+    assert [r["dlat"] for r in ends] == pytest.approx([0.03, 0.0002])
+    counts = trips.segment_trips(p).groupBy("trip_id").count().orderBy("trip_id").collect()
+    assert [tuple(r) for r in counts] == [("V1_0", 301), ("V1_1", 3)]
